@@ -39,7 +39,7 @@ def restrict(df: DataFrame, visits: DataFrame, key: str = "VisitID",
     adaptive skew splitting for a visit that holds many records.
     """
     ids = visits.select(F.col(visit_key).alias(key))
-    return df.join(ids, key, "left_semi")
+    return df.join(ids, key, "left_semi").select(*df.columns)
 
 
 def dedupe_lab_orders(charge_order: DataFrame, kept: DataFrame) -> DataFrame:
