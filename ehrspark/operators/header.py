@@ -39,8 +39,7 @@ def payer_flag(visit: DataFrame, codes: Codes = DEFAULT_CODES,
     """
     v = visit.select("RegistrationNo", "CustomerType", "BusinessPartnerName")
     if registration_nos is not None:
-        v = v.join(registration_nos.select("RegistrationNo").distinct(), "RegistrationNo",
-                   "left_semi")
+        v = v.join(registration_nos.select("RegistrationNo"), "RegistrationNo", "left_semi")
     hit = F.when(F.coalesce(insurer_match(codes), F.lit(False)), 1).otherwise(0)
     return v.groupBy("RegistrationNo").agg(F.max(hit).cast("int").alias("is_bpjs"))
 
@@ -54,7 +53,7 @@ def with_payer(visits: DataFrame, payer: DataFrame) -> DataFrame:
     """Attach ``registration_date`` and ``is_bpjs`` to visit rows."""
     return (visits.join(payer, "RegistrationNo", "left")
             .withColumn("registration_date",
-                        visit_timestamp_text(F.col("VisitDate"), F.col("VisitTime"))))
+                        visit_timestamp_text("VisitDate", "VisitTime")))
 
 
 def visit_header(kept: DataFrame, registration: DataFrame, visit_all: DataFrame,

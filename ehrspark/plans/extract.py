@@ -37,7 +37,9 @@ def extract_documents(catalog: Catalog, visits: DataFrame, codes: Codes = DEFAUL
     visits = visits.select(*[c for c in visit_cols if c in visits.columns])
     ctx = SectionContext(catalog, visits, EXTRACT, codes, selective)
     nested = nest_sections(prune_blank_sections(build_sections(ctx)), EXPORT_SECTION_FIELDS)
-    payer = payer_flag(catalog.table("visit"), codes, visits if selective else None)
+    visits = ctx.visits
+    regs = ctx.bounded(visits.select("RegistrationNo")) if selective else None
+    payer = payer_flag(catalog.table("visit"), codes, regs)
     header = with_payer(visits, payer).select(
         "VisitID", F.col("RegistrationNo").alias("registration_no"),
         F.col("MRN").alias("mrn"), F.col("ParamedicName").alias("paramedic_name"),

@@ -33,5 +33,5 @@ def section_clock_times(catalog: Catalog, columns=CLOCK_COLUMNS) -> DataFrame:
                               F.lit(column).alias("source_column"), "raw"))
     raw = reduce(DataFrame.unionByName, frames)
     return raw.select("source_table", "source_column", "raw",
-                      clock_time_text(F.col("raw")).alias("strict"),
-                      clock_time_text(F.col("raw"), repair=True).alias("repaired"))
+                      clock_time_text("raw").alias("strict"),
+                      clock_time_text("raw", repair=True).alias("repaired"))

@@ -21,14 +21,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ehrspark.codes import DEFAULT_CODES, Codes
-from ehrspark.functions.clock import section_time
-from ehrspark.functions.text import (concat_text, format_date, is_blank, labelled_clause,
-                                     not_blank, to_text)
+from ehrspark.functions import sql as S
 from ehrspark.operators.records import (allergy_texts, dedupe_lab_orders,
                                         imaging_result_lines, lab_result_lines, live,
                                         restrict)
@@ -51,6 +48,39 @@ class SectionContext:
     profile: Profile
     codes: Codes = DEFAULT_CODES
     selective: bool = False
+    # Largest cohort (visit count) broadcast into every branch of a selective plan.
+    broadcast_limit: int = 100_000
+
+    def __post_init__(self):
+        self._ids = None
+        self._small = False
+
+    @property
+    def visit_ids(self) -> DataFrame:
+        """The cohort's VisitIDs as the small side of every restriction.
+
+        In a selective plan the cohort is cached (recomputable from its
+        lineage) and counted once; when it holds at most ``broadcast_limit``
+        visits it is broadcast to every branch, so no fact table is shuffled
+        to meet it.  A larger cohort, or a non-selective plan, leaves the
+        join strategy to Spark's adaptive execution.
+        """
+        if self._ids is None:
+            ids = self.visits.select("VisitID")
+            if self.selective:
+                self.visits = self.visits.persist()
+                ids = self.visits.select("VisitID")
+                if self.visits.count() <= self.broadcast_limit:
+                    ids = F.broadcast(ids)
+                    self._small = True
+            self._ids = ids
+        return self._ids
+
+    def bounded(self, df: DataFrame) -> DataFrame:
+        """Broadcast ``df`` -- a subset of the cohort -- when the cohort was
+        checked to be small; otherwise leave it to the planner."""
+        _ = self.visit_ids
+        return F.broadcast(df) if self._small else df
 
     def table(self, name: str) -> DataFrame:
         return self.catalog.table(name)
@@ -58,49 +88,61 @@ class SectionContext:
     def has(self, name: str) -> bool:
         return self.catalog.has(name)
 
-    def distinct_in_cohort(self, df: DataFrame, key: str = "VisitID") -> DataFrame:
-        """Exact copies once, restricted to the cohort (order chosen by cohort size)."""
+    def distinct_in_cohort(self, df: DataFrame, record_id: str = "ID",
+                           key: str = "VisitID") -> DataFrame:
+        """Exact copies once, restricted to the cohort.
+
+        Small cohort: restrict first (a broadcast semi join), then drop the
+        few copies.  Large cohort: drop copies first, keyed by the record id
+        -- rows equal in their record id are copies -- so the de-duplication
+        shuffles on the id and spreads evenly, and the restriction to the
+        cohort stays above it (a semi join on VisitID cannot be pushed below
+        a de-duplication that does not group by VisitID).  De-duplicating
+        after the join would run inside the VisitID partitioning, where one
+        long stay holding a tenth of all notes is a single task.
+        """
         if self.selective:
-            return restrict(df, self.visits, key).distinct()
-        return restrict(df.distinct(), self.visits, key)
+            return restrict(df, self.visit_ids, key).distinct()
+        return restrict(df.dropDuplicates([record_id]), self.visit_ids, key)
 
     def in_cohort(self, df: DataFrame, key: str = "VisitID") -> DataFrame:
-        return restrict(df, self.visits, key)
+        return restrict(df, self.visit_ids, key)
 
     @property
-    def time_type(self) -> T.DataType:
-        return T.StringType() if self.profile.time_as_text else T.TimestampNTZType()
+    def time_type(self) -> str:
+        return "STRING" if self.profile.time_as_text else "TIMESTAMP_NTZ"
 
-    def time(self, raw: Column | None, repair: bool = False) -> Column:
+    def time(self, raw: str | None, repair: bool = False) -> str:
+        """SQL of SectionTime from a raw clock-text column, per profile."""
         if raw is None:
-            return F.lit(None).cast(self.time_type)
+            return f"CAST(NULL AS {self.time_type})"
         if self.profile.time_as_text:
-            return raw.cast("string")
-        return section_time(raw, repair)
-
-    def section(self, df: DataFrame, section_type, source_id: Column | None,
-                date: Column | None, time: Column | None, author: Column | None,
-                text: Column, diagnosis_type: Column | None = None,
-                abnormal: Column | None = None, repair: bool = False,
-                extra: tuple[str, ...] = ()) -> DataFrame:
-        stype = section_type if isinstance(section_type, Column) else F.lit(section_type)
+            return f"CAST({raw} AS STRING)"
+        return S.section_time(raw, repair)
+
+    def section(self, df: DataFrame, section_type: str, source_id: str | None,
+                date: str | None, time: str | None, author: str | None, text: str,
+                diagnosis_type: str | None = None, abnormal: str | None = None,
+                repair: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
+        """Project ``df`` to the section row; every argument is SQL text."""
         if abnormal is None:
-            abnormal = F.lit(self.profile.abnormal_outside_lab)
-        cols = [
-            F.col("VisitID").cast("long").alias("VisitID"),
-            stype.cast("string").alias("SectionType"),
-            (to_text(source_id) if source_id is not None else F.lit(None))
-            .cast("string").alias("SourceID"),
-            (format_date(date) if date is not None else F.lit(None))
-            .cast("string").alias("SectionDate"),
-            self.time(time, repair).alias("SectionTime"),
-            (author if author is not None else F.lit(None)).cast("string").alias("AuthorName"),
-            (diagnosis_type if diagnosis_type is not None else F.lit(None))
-            .cast("string").alias("DiagnosisType"),
-            abnormal.cast("boolean").alias("IsAbnormal"),
-            text.cast("string").alias("SectionText"),
-        ]
-        return df.select(*cols, *[F.col(c) for c in extra])
+            default = self.profile.abnormal_outside_lab
+            abnormal = "CAST(NULL AS BOOLEAN)" if default is None else str(default).lower()
+
+        def text_or_null(e):
+            return "CAST(NULL AS STRING)" if e is None else f"CAST({e} AS STRING)"
+
+        return df.selectExpr(
+            "CAST(VisitID AS BIGINT) AS VisitID",
+            f"CAST({section_type} AS STRING) AS SectionType",
+            f"{text_or_null(source_id)} AS SourceID",
+            f"{'CAST(NULL AS STRING)' if date is None else S.date_text(date)} AS SectionDate",
+            f"{self.time(time, repair)} AS SectionTime",
+            f"{text_or_null(author)} AS AuthorName",
+            f"{text_or_null(diagnosis_type)} AS DiagnosisType",
+            f"CAST({abnormal} AS BOOLEAN) AS IsAbnormal",
+            f"CAST({text} AS STRING) AS SectionText",
+            *extra)
 
 
 Builder = Callable[[SectionContext], DataFrame | None]
@@ -112,38 +154,37 @@ def chief_complaint(ctx: SectionContext) -> DataFrame:
         "ChiefComplaintText", "HPISummary", "PastMedicalHistory", "FamilyHistory",
         "DiagnosticResultSummary", "PlanningSummary")
     cc = ctx.distinct_in_cohort(cc)
-    text = concat_text(
-        "Keluhan Utama: ", F.col("ChiefComplaintText"),
-        labelled_clause(" | RPS (HPI): ", F.col("HPISummary")),
-        labelled_clause(" | Riwayat Penyakit Dahulu: ", F.col("PastMedicalHistory")),
-        labelled_clause(" | Riwayat Keluarga: ", F.col("FamilyHistory")),
-        labelled_clause(" | Catatan Hasil Pemeriksaan Penunjang: ",
-                        F.col("DiagnosticResultSummary")),
-        labelled_clause(" | Catatan Tindakan: ", F.col("PlanningSummary")))
-    return ctx.section(cc, "ChiefComplaint", F.col("ID"), F.col("ObservationDate"),
-                       F.col("ObservationTime"), F.col("ParamedicName"), text)
+    text = S.concat_text(
+        S.lit("Keluhan Utama: "), "ChiefComplaintText",
+        S.labelled(" | RPS (HPI): ", "HPISummary"),
+        S.labelled(" | Riwayat Penyakit Dahulu: ", "PastMedicalHistory"),
+        S.labelled(" | Riwayat Keluarga: ", "FamilyHistory"),
+        S.labelled(" | Catatan Hasil Pemeriksaan Penunjang: ", "DiagnosticResultSummary"),
+        S.labelled(" | Catatan Tindakan: ", "PlanningSummary"))
+    return ctx.section(cc, "'ChiefComplaint'", "ID", "ObservationDate", "ObservationTime",
+                       "ParamedicName", text)
 
 
 def _subjective_notes(ctx: SectionContext) -> DataFrame:
     return ctx.table("visit_note").filter(
         live() & (F.col("GCPatientNoteType") == F.lit(ctx.codes.subjective_note_type)) &
-        not_blank(F.col("NoteText"))).select(
+        F.expr(S.not_blank("NoteText"))).select(
         "ID", "VisitID", "NoteDate", "NoteTime", "ParamedicName", "CreatedByName", "NoteText")
 
 
 def complaint_fallback(ctx: SectionContext) -> DataFrame:
     """First profile: subjective notes of visits that have no live complaint."""
     with_complaint = ctx.table("chief_complaint").filter(live()).select("VisitID")
-    fallback_visits = ctx.visits.select("VisitID").join(with_complaint, "VisitID", "left_anti")
+    fallback_visits = ctx.bounded(
+        ctx.visits.select("VisitID").join(with_complaint, "VisitID", "left_anti"))
     notes = _subjective_notes(ctx)
     if ctx.selective:
         notes = restrict(notes, fallback_visits).distinct()
     else:
-        notes = restrict(notes.distinct(), fallback_visits)
-    author = concat_text(F.col("ParamedicName"), " (Entried By: ", F.col("CreatedByName"), ")")
-    return ctx.section(notes, "ChiefComplaint", F.col("ID"), F.col("NoteDate"),
-                       F.col("NoteTime"), author, F.col("NoteText"),
-                       abnormal=F.lit(ctx.profile.abnormal_outside_lab))
+        notes = restrict(notes.dropDuplicates(["ID"]), fallback_visits)
+    author = S.concat_text("ParamedicName", S.lit(" (Entried By: "), "CreatedByName", S.lit(")"))
+    return ctx.section(notes, "'ChiefComplaint'", "ID", "NoteDate", "NoteTime", author,
+                       "NoteText")
 
 
 def _observations(ctx: SectionContext, kind: str, items: str) -> DataFrame:
@@ -153,40 +194,33 @@ def _observations(ctx: SectionContext, kind: str, items: str) -> DataFrame:
     return ctx.in_cohort(obs)
 
 
-def _item_list(items: str, render) -> Column:
-    live_items = F.filter(items, lambda x: x["IsDeleted"] == F.lit(False))
-    texts = F.array_sort(F.transform(live_items, render))
-    return F.when(F.size(live_items) > 0, F.array_join(texts, "; "))
+def _item_list(items: str, render: str) -> str:
+    """Live items rendered by ``render`` (over ``x``), ordered by text, joined by '; ';
+    NULL when no item is live."""
+    live_items = f"filter({items}, x -> x.IsDeleted = false)"
+    return (f"CASE WHEN size({live_items}) > 0 THEN "
+            f"array_join(array_sort(transform({live_items}, x -> {render})), '; ') END")
 
 
 def review_of_system(ctx: SectionContext) -> DataFrame:
-    def render(x):
-        state = (F.when(F.coalesce(x["IsNotExamined"], F.lit(False)), F.lit("Not Examined"))
-                 .when(F.coalesce(x["IsNormal"], F.lit(False)), F.lit("Normal"))
-                 .when(F.coalesce(x["IsOther"], F.lit(False)), F.lit("Other"))
-                 .otherwise(F.lit("Abnormal")))
-        return concat_text(x["ROSystem"], ": ", state, labelled_clause(" : ", x["Remarks"]))
-
+    state = ("CASE WHEN coalesce(x.IsNotExamined, false) THEN 'Not Examined' "
+             "WHEN coalesce(x.IsNormal, false) THEN 'Normal' "
+             "WHEN coalesce(x.IsOther, false) THEN 'Other' ELSE 'Abnormal' END")
+    render = S.concat_text("x.ROSystem", "': '", state, S.labelled(" : ", "x.Remarks"))
     obs = _observations(ctx, "ROS", "Systems")
-    return ctx.section(obs, "ReviewOfSystem", F.col("ID"), F.col("ObservationDate"),
-                       F.col("ObservationTime"), F.col("ParamedicName"),
-                       _item_list("Systems", render))
+    return ctx.section(obs, "'ReviewOfSystem'", "ID", "ObservationDate", "ObservationTime",
+                       "ParamedicName", _item_list("Systems", render))
 
 
 def vital_sign(ctx: SectionContext) -> DataFrame:
-    unit_code = ctx.codes.vital_value_with_unit
-
-    def render(x):
-        value = (F.when(is_blank(x["VitalSignValue"]), F.lit("-"))
-                 .when(x["GCValueType"] == F.lit(unit_code),
-                       concat_text(x["VitalSignValue"], " ", x["ValueUnit"]))
-                 .otherwise(x["VitalSignValue"]))
-        return concat_text(x["VitalSignLabel"], ": ", value)
-
+    value = (f"CASE WHEN {S.is_blank('x.VitalSignValue')} THEN '-' "
+             f"WHEN x.GCValueType = {S.lit(ctx.codes.vital_value_with_unit)} "
+             f"THEN {S.concat_text('x.VitalSignValue', S.lit(' '), 'x.ValueUnit')} "
+             "ELSE x.VitalSignValue END")
+    render = S.concat_text("x.VitalSignLabel", "': '", value)
     obs = _observations(ctx, "VITAL", "VitalSigns")
-    return ctx.section(obs, "VitalSign", F.col("ID"), F.col("ObservationDate"),
-                       F.col("ObservationTime"), F.col("ParamedicName"),
-                       _item_list("VitalSigns", render))
+    return ctx.section(obs, "'VitalSign'", "ID", "ObservationDate", "ObservationTime",
+                       "ParamedicName", _item_list("VitalSigns", render))
 
 
 def diagnosis(ctx: SectionContext) -> DataFrame:
@@ -194,36 +228,32 @@ def diagnosis(ctx: SectionContext) -> DataFrame:
         "ID", "VisitID", "DifferentialDate", "DifferentialTime", "ParamedicName",
         "GCDiagnoseType", "DiagnoseType", "DiagnosisText", "DiagnoseName", "FinalDiagnosisText")
     dx = ctx.distinct_in_cohort(dx)
-    parts = ["Diagnosis (", F.coalesce(F.col("DiagnoseType"), F.lit("-")), "): ",
-             F.col("DiagnosisText"),
-             F.when(F.col("DiagnoseName").isNotNull(),
-                    F.concat(F.lit(" ["), F.col("DiagnoseName"), F.lit("]")))]
-    author = F.col("ParamedicName")
+    parts = ["'Diagnosis ('", "coalesce(DiagnoseType, '-')", "'): '", "DiagnosisText",
+             "CASE WHEN DiagnoseName IS NOT NULL THEN concat(' [', DiagnoseName, ']') END"]
+    author = "ParamedicName"
     if ctx.profile.diagnosis_v1:
-        parts.append(labelled_clause(" | Diagnosis Akhir: ", F.col("FinalDiagnosisText")))
-        early = F.coalesce(F.col("GCDiagnoseType") == F.lit(ctx.codes.early_diagnosis_type),
-                           F.lit(False))
-        author = F.when(~early, F.col("ParamedicName"))
-    return ctx.section(dx, "Diagnosis", F.col("ID"), F.col("DifferentialDate"),
-                       F.col("DifferentialTime"), author, concat_text(*parts),
-                       diagnosis_type=F.col("DiagnoseType"))
+        parts.append(S.labelled(" | Diagnosis Akhir: ", "FinalDiagnosisText"))
+        author = (f"CASE WHEN coalesce(GCDiagnoseType = {S.lit(ctx.codes.early_diagnosis_type)},"
+                  " false) THEN NULL ELSE ParamedicName END")
+    return ctx.section(dx, "'Diagnosis'", "ID", "DifferentialDate", "DifferentialTime",
+                       author, S.concat_text(*parts), diagnosis_type="DiagnoseType")
 
 
 def laboratory(ctx: SectionContext) -> DataFrame:
-    orders = dedupe_lab_orders(ctx.table("charge_order"), ctx.visits)
+    orders = dedupe_lab_orders(ctx.table("charge_order"), ctx.visit_ids)
     lines = lab_result_lines(ctx.table("lab_result"), ctx.codes,
                              orders if ctx.selective else None)
     lines = lines.withColumnRenamed("ChargeTransactionID", "TransactionID")
     joined = orders.join(lines, ["TransactionID", "ItemID"], "left")
     if ctx.profile.lab_short:
-        text = concat_text(F.col("ItemName1"), ": ", F.col("result_text_short"))
-        abnormal = F.lit(False)
+        text = S.concat_text("ItemName1", "': '", "result_text_short")
+        abnormal = "false"
     else:
-        text = concat_text(F.col("ItemName1"), ": ", F.col("result_text"))
-        abnormal = F.coalesce(F.col("is_abnormal"), F.lit(False))
-    return ctx.section(joined, "Laboratory", F.col("TransactionID"), F.col("TransactionDate"),
-                       F.col("TransactionTime"), F.col("ParamedicName"), text,
-                       abnormal=abnormal, extra=("ItemID",))
+        text = S.concat_text("ItemName1", "': '", "result_text")
+        abnormal = "coalesce(is_abnormal, false)"
+    return ctx.section(joined, "'Laboratory'", "TransactionID", "TransactionDate",
+                       "TransactionTime", "ParamedicName", text, abnormal=abnormal,
+                       extra=("ItemID",))
 
 
 def imaging(ctx: SectionContext) -> DataFrame:
@@ -236,46 +266,41 @@ def imaging(ctx: SectionContext) -> DataFrame:
                                  orders if ctx.selective else None)
     lines = lines.withColumnRenamed("ChargeTransactionID", "TransactionID")
     joined = orders.join(lines, ["TransactionID", "ItemID"], "left")
-    text = concat_text(F.col("ItemName1"), ": ", F.col("result_text"))
-    return ctx.section(joined, "Imaging", F.col("TransactionID"), F.col("TransactionDate"),
-                       F.col("TransactionTime"), F.col("ParamedicName"), text,
-                       extra=("ItemID",))
+    return ctx.section(joined, "'Imaging'", "TransactionID", "TransactionDate",
+                       "TransactionTime", "ParamedicName",
+                       S.concat_text("ItemName1", "': '", "result_text"), extra=("ItemID",))
 
 
 def medication(ctx: SectionContext) -> DataFrame:
     rx = ctx.in_cohort(ctx.table("medication"))
-    plain = [F.col("DrugName"), " ", F.col("Dose").cast("string"), " ", F.col("DoseUnit"),
-             ", ", F.col("DosingFrequency")]
+    plain = ["DrugName", "' '", "CAST(Dose AS STRING)", "' '", "DoseUnit", "', '",
+             "DosingFrequency"]
     if not ctx.profile.medication_short:
-        plain += [", Rute: ", F.col("Route"), ", Jumlah: ", F.col("NumberOfDosageInString"),
-                  " ", F.col("DosingUnit")]
-    text = F.when(F.coalesce(F.col("IsCompound"), F.lit(False)),
-                  concat_text("Racikan: ", F.col("CompoundDrugname"), " -> ",
-                              F.col("MedicationLine"))) \
-        .otherwise(concat_text(*plain))
-    return ctx.section(rx, "Medication", F.col("PrescriptionOrderDetailID"), None, None, None,
-                       text)
+        plain += ["', Rute: '", "Route", "', Jumlah: '", "NumberOfDosageInString", "' '",
+                  "DosingUnit"]
+    text = (f"CASE WHEN coalesce(IsCompound, false) THEN "
+            f"{S.concat_text(S.lit('Racikan: '), 'CompoundDrugname', S.lit(' -> '), 'MedicationLine')}"
+            f" ELSE {S.concat_text(*plain)} END")
+    return ctx.section(rx, "'Medication'", "PrescriptionOrderDetailID", None, None, None, text)
 
 
 def notes(ctx: SectionContext) -> DataFrame:
     nt = ctx.table("visit_note").filter(
-        live() & F.col("GCNoteType").isNull() & not_blank(F.col("NoteText"))).select(
+        live() & F.col("GCNoteType").isNull() & F.expr(S.not_blank("NoteText"))).select(
         "ID", "VisitID", "NoteDate", "NoteTime", "ParamedicName", "GCParamedicMasterType",
         "NoteText")
     nt = ctx.distinct_in_cohort(nt)
-    stype = F.when(F.col("GCParamedicMasterType") == F.lit(ctx.codes.physician_author_type),
-                   F.lit("PhysicianNote")).otherwise(F.lit("NursingNote"))
-    return ctx.section(nt, stype, F.col("ID"), F.col("NoteDate"), F.col("NoteTime"),
-                       F.col("ParamedicName"), F.col("NoteText"))
+    stype = (f"CASE WHEN GCParamedicMasterType = {S.lit(ctx.codes.physician_author_type)} "
+             "THEN 'PhysicianNote' ELSE 'NursingNote' END")
+    return ctx.section(nt, stype, "ID", "NoteDate", "NoteTime", "ParamedicName", "NoteText")
 
 
 def procedure(ctx: SectionContext) -> DataFrame | None:
     if not ctx.has("procedure"):
         return None
     pr = ctx.in_cohort(ctx.table("procedure").filter(live()))
-    text = concat_text(F.col("ProcedureName"), ": ", F.col("ProcedureText"))
-    return ctx.section(pr, "Procedure", F.col("ID"), F.col("ProcedureDate"),
-                       F.col("ProcedureTime"), F.col("ParamedicName"), text,
+    return ctx.section(pr, "'Procedure'", "ID", "ProcedureDate", "ProcedureTime",
+                       "ParamedicName", S.concat_text("ProcedureName", "': '", "ProcedureText"),
                        repair=ctx.profile.repair_procedure_time)
 
 
@@ -284,20 +309,19 @@ def _discharged(ctx: SectionContext) -> DataFrame:
 
 
 def discharge(ctx: SectionContext) -> DataFrame:
-    text = concat_text(
-        "Kondisi Keluar: ", F.col("DischargeCondition"), " | Cara Keluar: ",
-        F.col("DischargeMethod"), labelled_clause(" | Keterangan: ", F.col("DischargeRemarks")),
-        F.when(F.col("DateOfDeath").isNotNull(),
-               concat_text(" | Meninggal: ", format_date(F.col("DateOfDeath")), " ",
-                           F.col("TimeOfDeath"))))
-    return ctx.section(_discharged(ctx), "Discharge", F.col("VisitID"), F.col("DischargeDate"),
-                       F.col("DischargeTime"), F.col("PhysicianDischargedByName"), text)
+    death = (f"CASE WHEN DateOfDeath IS NOT NULL THEN "
+             f"{S.concat_text(S.lit(' | Meninggal: '), S.date_text('DateOfDeath'), S.lit(' '), 'TimeOfDeath')} END")
+    text = S.concat_text(S.lit("Kondisi Keluar: "), "DischargeCondition", S.lit(" | Cara Keluar: "),
+                         "DischargeMethod", S.labelled(" | Keterangan: ", "DischargeRemarks"),
+                         death)
+    return ctx.section(_discharged(ctx), "'Discharge'", "VisitID", "DischargeDate",
+                       "DischargeTime", "PhysicianDischargedByName", text)
 
 
 def discharge_short(ctx: SectionContext) -> DataFrame:
-    text = concat_text("Kondisi Keluar: ", F.col("DischargeCondition"))
-    return ctx.section(_discharged(ctx), "Discharge", F.col("VisitID"), F.col("DischargeDate"),
-                       F.col("DischargeTime"), F.col("PhysicianDischargedByName"), text)
+    return ctx.section(_discharged(ctx), "'Discharge'", "VisitID", "DischargeDate",
+                       "DischargeTime", "PhysicianDischargedByName",
+                       S.concat_text(S.lit("Kondisi Keluar: "), "DischargeCondition"))
 
 
 def follow_up(ctx: SectionContext) -> DataFrame | None:
@@ -308,58 +332,55 @@ def follow_up(ctx: SectionContext) -> DataFrame | None:
     ap = ap.filter(F.col("GCAppointmentStatus").isNotNull() &
                    ~F.col("GCAppointmentStatus").isin(excluded))
     ap = ctx.in_cohort(ap.withColumnRenamed("FromVisitID", "VisitID"))
-    text = concat_text("Kontrol berikutnya: ", F.col("VisitTypeName"), " dengan ",
-                       F.col("ParamedicName"), labelled_clause(" - ", F.col("Notes")))
-    return ctx.section(ap, "FollowUp", F.col("AppointmentID"), F.col("StartDate"),
-                       F.col("StartTime"), F.col("ParamedicName"), text)
+    text = S.concat_text(S.lit("Kontrol berikutnya: "), "VisitTypeName", S.lit(" dengan "),
+                         "ParamedicName", S.labelled(" - ", "Notes"))
+    return ctx.section(ap, "'FollowUp'", "AppointmentID", "StartDate", "StartTime",
+                       "ParamedicName", text)
 
 
 def allergy(ctx: SectionContext) -> DataFrame:
     patients = ctx.table("patient")
     if ctx.selective:
-        patients = patients.join(ctx.visits.select("MRN").distinct(), "MRN", "left_semi")
+        patients = patients.join(ctx.bounded(ctx.visits.select("MRN").distinct()), "MRN",
+                                 "left_semi")
     texts = allergy_texts(patients)
     rows = ctx.visits.filter(F.col("MRN").isNotNull()).select("VisitID", "MRN") \
         .join(texts, "MRN")
-    return ctx.section(rows, "Allergy", None, None, None, None, F.col("allergy_text"))
-
-
-def _dash(c: Column) -> Column:
-    return F.coalesce(c.cast("string"), F.lit("-"))
+    return ctx.section(rows, "'Allergy'", None, None, None, None, "allergy_text")
 
 
 def surgery(ctx: SectionContext) -> DataFrame | None:
     if not ctx.has("surgery"):
         return None
     s = ctx.in_cohort(ctx.table("surgery").filter(live()))
-    text = concat_text(
-        "Tindakan Operasi: ", _dash(F.col("PreOperativeDiagnosisText")), " -> ",
-        _dash(F.col("PostOperativeDiagnosisText")), ". Bius: ", _dash(F.col("AnesthesiaType")),
-        ". Perdarahan: ", _dash(F.col("Hemorrhage")), "cc. Laporan: ",
-        _dash(F.col("ReferralSummary")))
-    return ctx.section(s, "Surgery", F.col("PatientSurgeryID"), F.col("ReportDate"),
-                       F.col("ReportTime"), F.col("ParamedicName"), text)
+    text = S.concat_text(
+        S.lit("Tindakan Operasi: "), S.dash("PreOperativeDiagnosisText"), S.lit(" -> "),
+        S.dash("PostOperativeDiagnosisText"), S.lit(". Bius: "), S.dash("AnesthesiaType"),
+        S.lit(". Perdarahan: "), S.dash("Hemorrhage"), S.lit("cc. Laporan: "),
+        S.dash("ReferralSummary"))
+    return ctx.section(s, "'Surgery'", "PatientSurgeryID", "ReportDate", "ReportTime",
+                       "ParamedicName", text)
 
 
 def radiotherapy(ctx: SectionContext) -> DataFrame | None:
     if not ctx.has("radiotherapy"):
         return None
     r = ctx.in_cohort(ctx.table("radiotherapy").filter(live()))
-    text = concat_text("Radioterapi: Stadium ", _dash(F.col("CancerStaging")),
-                       " | Total Dosis: ", _dash(F.col("TotalDosage1")))
-    return ctx.section(r, "Radiotherapy", F.col("ProgramID"), F.col("ProgramDate"),
-                       F.col("ProgramTime"), None, text)
+    text = S.concat_text(S.lit("Radioterapi: Stadium "), S.dash("CancerStaging"),
+                         S.lit(" | Total Dosis: "), S.dash("TotalDosage1"))
+    return ctx.section(r, "'Radiotherapy'", "ProgramID", "ProgramDate", "ProgramTime", None,
+                       text)
 
 
 def hemodialysis(ctx: SectionContext) -> DataFrame | None:
     if not ctx.has("hemodialysis"):
         return None
     h = ctx.in_cohort(ctx.table("hemodialysis").filter(live()))
-    text = concat_text("Hemodialisis: Metode ", _dash(F.col("HDMethod")), " selama ",
-                       _dash(F.col("HDDuration")), " jam | Tarikan Cairan (UF): ",
-                       _dash(F.col("TotalUF")))
-    return ctx.section(h, "Hemodialysis", F.col("ID"), F.col("AssessmentDate"),
-                       F.col("AssessmentTime"), F.col("ParamedicName"), text)
+    text = S.concat_text(S.lit("Hemodialisis: Metode "), S.dash("HDMethod"), S.lit(" selama "),
+                         S.dash("HDDuration"), S.lit(" jam | Tarikan Cairan (UF): "),
+                         S.dash("TotalUF"))
+    return ctx.section(h, "'Hemodialysis'", "ID", "AssessmentDate", "AssessmentTime",
+                       "ParamedicName", text)
 
 
 def nutrition(ctx: SectionContext) -> DataFrame | None:
@@ -369,16 +390,15 @@ def nutrition(ctx: SectionContext) -> DataFrame | None:
     dt = ctx.table("nutrition_order_detail")
     if ctx.selective:
         dt = dt.join(hd.select("NutritionOrderHdID"), "NutritionOrderHdID", "left_semi")
-    menu = dt.groupBy("NutritionOrderHdID").agg(F.array_join(F.array_sort(F.collect_list(
-        concat_text(F.coalesce(F.col("MealTime"), F.lit("Makan")), ": ",
-                    _dash(F.col("MealPlanName"))))), ", ").alias("menu"))
+    item = S.concat_text("coalesce(MealTime, 'Makan')", "': '", S.dash("MealPlanName"))
+    menu = dt.groupBy("NutritionOrderHdID").agg(
+        F.expr(f"array_join(array_sort(collect_list({item})), ', ')").alias("menu"))
     joined = hd.join(menu, "NutritionOrderHdID", "left")
-    text = concat_text("Instruksi Gizi: Kalori ", _dash(F.col("NumberOfCalories")),
-                       " kkal, Protein ", _dash(F.col("NumberOfProtein")), " g | Menu: ",
-                       F.col("menu"))
-    return ctx.section(joined, "Nutrition", F.col("NutritionOrderHdID"),
-                       F.col("NutritionOrderDate"), F.col("NutritionOrderTime"),
-                       F.col("ParamedicName"), text)
+    text = S.concat_text(S.lit("Instruksi Gizi: Kalori "), S.dash("NumberOfCalories"),
+                         S.lit(" kkal, Protein "), S.dash("NumberOfProtein"),
+                         S.lit(" g | Menu: "), "menu")
+    return ctx.section(joined, "'Nutrition'", "NutritionOrderHdID", "NutritionOrderDate",
+                       "NutritionOrderTime", "ParamedicName", text)
 
 
 BUILDERS: dict[str, Builder] = {
@@ -415,6 +435,7 @@ def build_sections(ctx: SectionContext) -> DataFrame:
 
     Builders whose optional source table is absent contribute nothing.
     """
+    _ = ctx.visit_ids
     frames = []
     for name in ctx.profile.builders:
         df = BUILDERS[name](ctx)

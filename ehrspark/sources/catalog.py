@@ -43,6 +43,7 @@ class Catalog:
         self.schemas = dict(schemas)
         self.fmt = fmt
         self._stored: dict[str, T.StructType | None] = {}
+        self._loaded: dict[tuple, DataFrame] = {}
 
     def with_tables(self, **frames: DataFrame) -> "Catalog":
         """A catalog that also serves the given DataFrames."""
@@ -85,6 +86,14 @@ class Catalog:
         row is read; declared columns that are not required but absent read as
         NULL, and extra stored columns are ignored.
         """
+        key = (name, None if required is None else tuple(required))
+        if key in self._loaded:
+            return self._loaded[key]
+        df = self._load(name, required)
+        self._loaded[key] = df
+        return df
+
+    def _load(self, name: str, required: Iterable[str] | None) -> DataFrame:
         declared = self.schemas.get(name)
         stored = self.stored_schema(name)
         if stored is None:
