@@ -69,19 +69,19 @@ WHERE d.VisitID IN (SELECT VisitID FROM visit WHERE GCVisitStatus IS NOT NULL AN
 UNION ALL
 SELECT VisitID, SectionType, SourceID, SectionDate, SectionTime, AuthorName, DiagnosisType, IsAbnormal, SectionText FROM (
 WITH lines AS (
-  SELECT DISTINCT *,
-    concat(FractionName1, ' = ', COALESCE(TextValue, CAST(MetricResultValue AS VARCHAR)), ' ',
-           MetricUnit,
-           CASE WHEN ResultFlag IS NOT NULL AND ResultFlag <> 'N'
-                THEN ' (' || ResultFlag || ')' END,
-           CASE WHEN trim(COALESCE(ReferenceRange, ''), ' ') <> ''
-                     THEN ' [ref: ' || ReferenceRange || ']'
-                WHEN GCLabTestResultType = 'NUMERIC'
-                     THEN concat(' [ref: ', CAST(MinMetricNormalValue AS VARCHAR), ' - ',
-                                 CAST(MaxMetricNormalValue AS VARCHAR), ']')
-                ELSE concat(' [ref: ', TextNormalValue, ']') END) AS line
-  FROM lab_result
-),
+      SELECT DISTINCT *,
+        concat(FractionName1, ' = ', COALESCE(TextValue, CAST(MetricResultValue AS VARCHAR)), ' ',
+               MetricUnit,
+               CASE WHEN ResultFlag IS NOT NULL AND ResultFlag <> 'N'
+                    THEN ' (' || ResultFlag || ')' END,
+               CASE WHEN trim(COALESCE(ReferenceRange, ''), ' ') <> ''
+                         THEN ' [ref: ' || ReferenceRange || ']'
+                    WHEN GCLabTestResultType = 'NUMERIC'
+                         THEN concat(' [ref: ', CAST(MinMetricNormalValue AS VARCHAR), ' - ',
+                                     CAST(MaxMetricNormalValue AS VARCHAR), ']')
+                    ELSE concat(' [ref: ', TextNormalValue, ']') END) AS line
+      FROM lab_result
+    ),
 orders AS (
   SELECT DISTINCT TransactionID, ItemID, VisitID, MRN, TransactionDate, TransactionTime,
          ParamedicName, ItemName1

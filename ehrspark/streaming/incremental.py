@@ -13,6 +13,7 @@ export are not added later -- the stream follows visits, not records.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,7 +59,10 @@ def extract_incremental(catalog: Catalog, folder: str, out_path: str, checkpoint
 
 
 def read_incremental_output(spark: SparkSession, out_path: str) -> DataFrame:
-    """All exported documents (every batch folder)."""
-    df = spark.read.schema(EXPORT_DOCUMENT_SCHEMA).options(**JSON_OPTIONS).json(
-        f"{out_path.rstrip('/')}/batch_id=*")
+    """All exported documents (every batch folder); empty before the first batch."""
+    try:
+        df = spark.read.schema(EXPORT_DOCUMENT_SCHEMA).options(**JSON_OPTIONS).json(
+            f"{out_path.rstrip('/')}/batch_id=*")
+    except AnalysisException:
+        return spark.createDataFrame([], EXPORT_DOCUMENT_SCHEMA)
     return df.select(*[F.col(f.name) for f in EXPORT_DOCUMENT_SCHEMA.fields])
