@@ -34,8 +34,16 @@ from ehrspark.sources.catalog import Catalog, scan_table as _scan_table
 from ehrspark.streaming import incremental as S
 
 
+_CATALOGS: dict[tuple[int, str], Catalog] = {}
+
+
 def catalog(spark: SparkSession, root: str) -> Catalog:
-    return Catalog(spark, root)
+    """The session's catalog of ``root``, resolved once and reused by every job
+    (``catalog(...).refresh()`` re-reads table listings)."""
+    key = (id(spark), root.rstrip("/"))
+    if key not in _CATALOGS:
+        _CATALOGS[key] = Catalog(spark, root)
+    return _CATALOGS[key]
 
 
 def _kept(cat: Catalog) -> DataFrame:

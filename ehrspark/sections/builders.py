@@ -50,32 +50,49 @@ class SectionContext:
     selective: bool = False
     # Largest cohort (visit count) broadcast into every branch of a selective plan.
     broadcast_limit: int = 100_000
+    # Largest cohort whose VisitIDs are also pushed into every fact scan as a filter.
+    pushdown_limit: int = 10_000
 
     def __post_init__(self):
         self._ids = None
         self._small = False
+        self._id_values: list[int] | None = None
 
     @property
     def visit_ids(self) -> DataFrame:
         """The cohort's VisitIDs as the small side of every restriction.
 
-        In a selective plan the cohort is cached (recomputable from its
-        lineage) and counted once; when it holds at most ``broadcast_limit``
-        visits it is broadcast to every branch, so no fact table is shuffled
-        to meet it.  A larger cohort, or a non-selective plan, leaves the
-        join strategy to Spark's adaptive execution.
+        In a selective plan the cohort is counted once.  When it holds at most
+        ``broadcast_limit`` visits it is broadcast to every branch (one
+        exchange, reused by all of them), so no fact table is shuffled to
+        meet it.  When it holds at most ``pushdown_limit`` visits its ids are
+        also fetched (a bounded, checked list) and every fact table is
+        filtered with ``VisitID IN (...)``, which Spark pushes into the
+        Parquet scan: on tables clustered by VisitID whole row groups are
+        skipped instead of read.  A larger cohort, or a non-selective plan,
+        leaves the join strategy to Spark's adaptive execution.
         """
         if self._ids is None:
             ids = self.visits.select("VisitID")
             if self.selective:
-                self.visits = self.visits.persist()
-                ids = self.visits.select("VisitID")
-                if self.visits.count() <= self.broadcast_limit:
+                n = ids.count()
+                if n <= self.broadcast_limit:
                     ids = F.broadcast(ids)
                     self._small = True
+                if n <= self.pushdown_limit:
+                    self._id_values = sorted({r[0] for r in ids.collect() if r[0] is not None})
             self._ids = ids
         return self._ids
 
+    def scan_filter(self, df: DataFrame, key: str = "VisitID") -> DataFrame:
+        """Add the pushed-down cohort filter when the cohort is small enough."""
+        _ = self.visit_ids
+        if self._id_values is None:
+            return df
+        if not self._id_values:
+            return df.filter(F.lit(False))
+        return df.filter(F.col(key).isin(self._id_values))
+
     def bounded(self, df: DataFrame) -> DataFrame:
         """Broadcast ``df`` -- a subset of the cohort -- when the cohort was
         checked to be small; otherwise leave it to the planner."""
@@ -102,11 +119,11 @@ class SectionContext:
         long stay holding a tenth of all notes is a single task.
         """
         if self.selective:
-            return restrict(df, self.visit_ids, key).distinct()
+            return restrict(self.scan_filter(df, key), self.visit_ids, key).distinct()
         return restrict(df.dropDuplicates([record_id]), self.visit_ids, key)
 
     def in_cohort(self, df: DataFrame, key: str = "VisitID") -> DataFrame:
-        return restrict(df, self.visit_ids, key)
+        return restrict(self.scan_filter(df, key), self.visit_ids, key)
 
     @property
     def time_type(self) -> str:
@@ -174,12 +191,12 @@ def _subjective_notes(ctx: SectionContext) -> DataFrame:
 
 def complaint_fallback(ctx: SectionContext) -> DataFrame:
     """First profile: subjective notes of visits that have no live complaint."""
-    with_complaint = ctx.table("chief_complaint").filter(live()).select("VisitID")
+    with_complaint = ctx.scan_filter(ctx.table("chief_complaint")).filter(live()).select("VisitID")
     fallback_visits = ctx.bounded(
         ctx.visits.select("VisitID").join(with_complaint, "VisitID", "left_anti"))
     notes = _subjective_notes(ctx)
     if ctx.selective:
-        notes = restrict(notes, fallback_visits).distinct()
+        notes = restrict(ctx.scan_filter(notes), fallback_visits).distinct()
     else:
         notes = restrict(notes.dropDuplicates(["ID"]), fallback_visits)
     author = S.concat_text("ParamedicName", S.lit(" (Entried By: "), "CreatedByName", S.lit(")"))
@@ -240,7 +257,7 @@ def diagnosis(ctx: SectionContext) -> DataFrame:
 
 
 def laboratory(ctx: SectionContext) -> DataFrame:
-    orders = dedupe_lab_orders(ctx.table("charge_order"), ctx.visit_ids)
+    orders = dedupe_lab_orders(ctx.scan_filter(ctx.table("charge_order")), ctx.visit_ids)
     lines = lab_result_lines(ctx.table("lab_result"), ctx.codes,
                              orders if ctx.selective else None)
     lines = lines.withColumnRenamed("ChargeTransactionID", "TransactionID")

@@ -29,6 +29,11 @@ class Catalog:
     ``tables``: DataFrames that override or add tables (for example derived
     inputs, or tables held elsewhere).  ``paths``: explicit storage path per
     table name.  ``fmt``: storage format for path-backed tables.
+
+    Each table is resolved once per catalog (file listing and footer read)
+    and the same DataFrame is served to every branch of a plan, so branches
+    share one relation.  Call :meth:`refresh` (or use :meth:`fresh`) to see
+    files written since.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
@@ -45,6 +50,16 @@ class Catalog:
         self._stored: dict[str, T.StructType | None] = {}
         self._loaded: dict[tuple, DataFrame] = {}
 
+    def refresh(self) -> "Catalog":
+        """Forget cached schemas and relations, so tables are read as they stand now."""
+        self._stored.clear()
+        self._loaded.clear()
+        return self
+
+    def fresh(self) -> "Catalog":
+        """A new catalog over the same sources with nothing cached."""
+        return Catalog(self.spark, self.root, self._frames, self._paths, self.schemas, self.fmt)
+
     def with_tables(self, **frames: DataFrame) -> "Catalog":
         """A catalog that also serves the given DataFrames."""
         merged = dict(self._frames)

@@ -38,8 +38,9 @@ def visit_stream(spark: SparkSession, folder: str, glob: str | None = None,
 
 def export_batch(catalog: Catalog, batch: DataFrame, batch_id: int, out_path: str,
                  codes: Codes = DEFAULT_CODES) -> None:
-    """Export the kept visits of one micro-batch to its own folder."""
-    docs = extract_documents(catalog, kept_visits(batch, codes), codes, selective=True)
+    """Export the kept visits of one micro-batch to its own folder; the other
+    tables are read as they stand when the batch runs."""
+    docs = extract_documents(catalog.fresh(), kept_visits(batch, codes), codes, selective=True)
     (docs.write.mode("overwrite").options(**JSON_OPTIONS)
      .json(f"{out_path.rstrip('/')}/batch_id={int(batch_id)}"))
 

@@ -14,10 +14,10 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
              "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas", "MapInPandas")
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str = "formatted") -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return buf.getvalue()
 
 
@@ -39,7 +39,11 @@ def test_status_predicate_and_projection_reach_the_scan(spark, small):
 
 
 def test_history_reads_only_needed_note_columns(spark, small):
-    text = plan_text(jobs.patient_history(spark, small, mrn=1))
+    """An unknown patient plans no scan at all; the busiest one reads few note columns."""
+    empty = plan_text(jobs.patient_history(spark, small, mrn=-1))
+    assert "visit_note" not in empty
+    mrn = jobs.busiest_patient(jobs.catalog(spark, small))
+    text = plan_text(jobs.patient_history(spark, small, mrn=mrn))
     lines = [line for line in text.splitlines() if "ReadSchema" in line and "NoteText" in line]
     assert lines and all("CreatedByName" not in line for line in lines)
 
@@ -49,3 +53,23 @@ def test_page_is_a_range_filter_on_the_scan(spark, small):
     page = extract_page(jobs.catalog(spark, small), 100, 123)
     text = plan_text(page.documents)
     assert "GreaterThan(VisitID,123)" in text
+
+
+def test_small_cohort_ids_reach_the_fact_scans(spark, small):
+    mrn = jobs.busiest_patient(jobs.catalog(spark, small))
+    text = plan_text(jobs.patient_history(spark, small, mrn=mrn, last_n=2))
+    lines = text.splitlines()
+    pushed = [lines[i + 1] for i, line in enumerate(lines[:-1])
+              if line.startswith("Location") and "visit_note" in line]
+    assert pushed and all("In(VisitID" in line for line in pushed)
+
+
+def test_whole_hospital_sections_deduplicate_before_the_cohort_join(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(jobs.note_sections(spark, small), mode="simple")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    ids = text.index("hashpartitioning(ID#")
+    visit = text.index("hashpartitioning(VisitID#")
+    assert visit < ids  # the VisitID exchange sits above (printed before) the ID exchange
