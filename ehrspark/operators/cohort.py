@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ehrspark.codes import DEFAULT_CODES, Codes
 from ehrspark.functions.identity import patient_key
 from ehrspark.functions.text import wildcard_contains
+from ehrspark.operators.relational import exclude_status
 
 _DATE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
@@ -38,19 +39,11 @@ def parse_day(text, name: str = "date") -> _dt.date | None:
         raise ValueError(f"{name} is not a calendar date: {text!r}") from None
 
 
-def kept_condition(codes: Codes = DEFAULT_CODES,
-                   excluded: Iterable[str] | None = None) -> Column:
-    codes_out = list(codes.excluded_visit_status if excluded is None else excluded)
-    cond = F.col("GCVisitStatus").isNotNull()
-    if codes_out:
-        cond = cond & ~F.col("GCVisitStatus").isin(codes_out)
-    return cond
-
-
 def kept_visits(visit: DataFrame, codes: Codes = DEFAULT_CODES,
                 excluded: Iterable[str] | None = None) -> DataFrame:
     """Visits that documents may include: a NULL or excluded status drops the visit."""
-    return visit.filter(kept_condition(codes, excluded))
+    codes_out = codes.excluded_visit_status if excluded is None else excluded
+    return exclude_status(visit, "GCVisitStatus", codes_out)
 
 
 def filter_date_range(df: DataFrame, date_from=None, date_to=None,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ehrspark.codes import DEFAULT_CODES, Codes
 from ehrspark.functions.clock import visit_timestamp_text
 from ehrspark.functions.identity import patient_key
+from ehrspark.operators.relational import any_flag
 from ehrspark.schemas import HISTORY_HEADER_FIELDS
 
 # Visit columns renamed for documents.
@@ -40,8 +41,7 @@ def payer_flag(visit: DataFrame, codes: Codes = DEFAULT_CODES,
     v = visit.select("RegistrationNo", "CustomerType", "BusinessPartnerName")
     if registration_nos is not None:
         v = v.join(registration_nos.select("RegistrationNo"), "RegistrationNo", "left_semi")
-    hit = F.when(F.coalesce(insurer_match(codes), F.lit(False)), 1).otherwise(0)
-    return v.groupBy("RegistrationNo").agg(F.max(hit).cast("int").alias("is_bpjs"))
+    return any_flag(v, ["RegistrationNo"], insurer_match(codes), "is_bpjs")
 
 
 def header_columns() -> list:

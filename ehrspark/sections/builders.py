@@ -29,6 +29,8 @@ from ehrspark.functions import sql as S
 from ehrspark.operators.records import (allergy_texts, dedupe_lab_orders,
                                         imaging_result_lines, lab_result_lines, live,
                                         restrict)
+from ehrspark.operators.relational import (anti_join_fallback, exclude_status,
+                                           spread_patient_fact)
 from ehrspark.schemas import SECTION_COLUMNS
 from ehrspark.sections.profiles import Profile, get_profile
 from ehrspark.sources.catalog import Catalog
@@ -193,7 +195,7 @@ def complaint_fallback(ctx: SectionContext) -> DataFrame:
     """First profile: subjective notes of visits that have no live complaint."""
     with_complaint = ctx.scan_filter(ctx.table("chief_complaint")).filter(live()).select("VisitID")
     fallback_visits = ctx.bounded(
-        ctx.visits.select("VisitID").join(with_complaint, "VisitID", "left_anti"))
+        anti_join_fallback(ctx.visits.select("VisitID"), with_complaint))
     notes = _subjective_notes(ctx)
     if ctx.selective:
         notes = restrict(ctx.scan_filter(notes), fallback_visits).distinct()
@@ -344,10 +346,8 @@ def discharge_short(ctx: SectionContext) -> DataFrame:
 def follow_up(ctx: SectionContext) -> DataFrame | None:
     if not ctx.has("appointment"):
         return None
-    ap = ctx.table("appointment")
-    excluded = list(ctx.codes.excluded_appointment_status)
-    ap = ap.filter(F.col("GCAppointmentStatus").isNotNull() &
-                   ~F.col("GCAppointmentStatus").isin(excluded))
+    ap = exclude_status(ctx.table("appointment"), "GCAppointmentStatus",
+                        ctx.codes.excluded_appointment_status)
     ap = ctx.in_cohort(ap.withColumnRenamed("FromVisitID", "VisitID"))
     text = S.concat_text(S.lit("Kontrol berikutnya: "), "VisitTypeName", S.lit(" dengan "),
                          "ParamedicName", S.labelled(" - ", "Notes"))
@@ -360,9 +360,7 @@ def allergy(ctx: SectionContext) -> DataFrame:
     if ctx.selective:
         patients = patients.join(ctx.bounded(ctx.visits.select("MRN").distinct()), "MRN",
                                  "left_semi")
-    texts = allergy_texts(patients)
-    rows = ctx.visits.filter(F.col("MRN").isNotNull()).select("VisitID", "MRN") \
-        .join(texts, "MRN")
+    rows = spread_patient_fact(ctx.visits.select("VisitID", "MRN"), allergy_texts(patients))
     return ctx.section(rows, "'Allergy'", None, None, None, None, "allergy_text")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ehrspark.operators.cohort import kept_visits
 from ehrspark.operators.documents import prune_blank_sections
 from ehrspark.sections.builders import SectionContext, build_sections, run_builder
-from ehrspark.sections.profiles import EXTRACT, V1, V2
+from ehrspark.sections.profiles import EXTRACT, V2
 from tests.tiny import D, catalog, visit
 
 
@@ -44,10 +44,9 @@ def test_complaint_fallback_only_without_live_complaint(spark):
     rows = run(cat, "complaint_fallback", "v1").collect()
     assert [(r.VisitID, r.SectionText, r.AuthorName, r.SectionTime, r.IsAbnormal)
             for r in rows] == [(1, "Nyeri", "dr A (Entried By: B)", "9.30", None)]
-    names = {r.SectionType for r in build_sections(SectionContext(
-        cat, kept_visits(cat.table("visit")), V2)).collect()}
-    assert "ChiefComplaint" in names
-    assert run(cat, "complaint_fallback", "v1").count() == 1
+    v2_types = [r.SectionType for r in build_sections(SectionContext(
+        cat, kept_visits(cat.table("visit")), V2)).collect()]
+    assert v2_types == ["ChiefComplaint"]  # visit 2's live complaint only; no fallback in v2
 
 
 def test_review_of_system_and_vital_sign_lists(spark):
