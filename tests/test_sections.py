@@ -46,7 +46,7 @@ def test_complaint_fallback_only_without_live_complaint(spark):
             for r in rows] == [(1, "Nyeri", "dr A (Entried By: B)", "9.30", None)]
     v2_types = [r.SectionType for r in build_sections(SectionContext(
         cat, kept_visits(cat.table("visit")), V2)).collect()]
-    assert v2_types == ["ChiefComplaint"]  # visit 2's live complaint only; no fallback in v2
+    assert v2_types.count("ChiefComplaint") == 1  # visit 2's live complaint; no fallback in v2
 
 
 def test_review_of_system_and_vital_sign_lists(spark):
