@@ -7,6 +7,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from ehrspark import jobs
 
@@ -73,3 +74,47 @@ def test_whole_hospital_sections_deduplicate_before_the_cohort_join(spark, small
     ids = text.index("hashpartitioning(ID#")
     visit = text.index("hashpartitioning(VisitID#")
     assert visit < ids  # the VisitID exchange sits above (printed before) the ID exchange
+
+
+def test_clustered_layout_keeps_rows_and_orders_keys(spark, small, scratch):
+    from ehrspark import Catalog
+    from ehrspark.session import recommended_conf
+    from ehrspark.sources.layout import cluster_by_visit
+
+    cat = Catalog(spark, small)
+    paths = cluster_by_visit(cat, scratch, ["visit_note", "lab_result"], rows_per_file=300)
+    notes = spark.read.parquet(paths["visit_note"])
+    assert notes.count() == cat.table("visit_note").count()
+    files = notes.select(F.input_file_name().alias("f"), "VisitID").groupBy("f").agg(
+        F.min("VisitID").alias("lo"), F.max("VisitID").alias("hi")).orderBy("lo").collect()
+    assert len(files) > 1
+    assert all(a.hi <= b.lo for a, b in zip(files, files[1:]))
+    conf = recommended_conf(100 << 40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+
+
+def test_long_stay_partition_is_split_by_adaptive_execution(spark, data_dir):
+    """With shuffle joins forced, the visit holding a tenth of all notes is a
+    skewed partition; adaptive execution splits it (the de-duplication by
+    record id leaves the join free to split)."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4096",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4096",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        df = jobs.note_sections(spark, f"{data_dir}/sf0.01")
+        rows = df.collect()
+        text = plan_text(df, mode="simple")
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert len(rows) == len({r.SourceID for r in rows})
+    assert "SortMergeJoin(skew=true)" in text
