@@ -325,6 +325,10 @@ def extract_all_visits(spark, root, out_path=None) -> DataFrame:
     return X.extract_all_visits(catalog(spark, root), out_path)
 
 
+def visit_day_documents(spark, root) -> DataFrame:
+    return X.visit_day_documents(catalog(spark, root))
+
+
 def extract_paged_loop(spark, root, limit=100) -> DataFrame:
     return X.extract_paged_loop(catalog(spark, root), limit)
 

@@ -162,3 +162,38 @@ def extract_paged_loop(catalog: Catalog, limit: int = 100,
 
 def unique_output_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+# Order of sections inside a visit-day document: chronological within the day.
+DAY_SORT_KEYS = ("SectionTime", "SectionType", "SourceID", "SectionText", "AuthorName",
+                 "DiagnosisType", "IsAbnormal")
+DAY_SECTION_FIELDS = ("SectionType", "SourceID", "SectionTime", "AuthorName", "DiagnosisType",
+                      "IsAbnormal", "SectionText")
+
+
+def visit_day_documents(catalog: Catalog, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Retrieval chunks: one document per kept visit and section date.
+
+    ``VisitID, SectionDate, MRN, sections`` with the revision-profile
+    sections of that day ordered by time (NULL first), type, source id and
+    text; sections without a date (prescriptions, allergies) form the
+    visit's NULL-date document.  A long stay becomes one document per day
+    instead of one array, and the grouping key (visit, day) spreads a stay
+    over many tasks.  The visit's MRN is attached after grouping, a join
+    adaptive execution may split when one visit has many days.
+    """
+    from ehrspark.sections.profiles import V2
+
+    kept = kept_visits(catalog.table("visit"), codes)
+    ctx = SectionContext(catalog, kept, V2, codes, selective=False)
+    secs = prune_blank_sections(build_sections(ctx))
+    cols = list(dict.fromkeys(DAY_SORT_KEYS + DAY_SECTION_FIELDS))
+    agg = secs.groupBy("VisitID", "SectionDate").agg(
+        F.collect_list(F.struct(*cols)).alias("_items"))
+    from ehrspark.operators.documents import sorted_struct_array
+
+    days = agg.select("VisitID", "SectionDate",
+                      sorted_struct_array(F.col("_items"), DAY_SORT_KEYS, DAY_SECTION_FIELDS)
+                      .alias("sections"))
+    return days.join(kept.select("VisitID", "MRN"), "VisitID").select(
+        "VisitID", "SectionDate", "MRN", "sections")
