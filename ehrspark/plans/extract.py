@@ -25,6 +25,7 @@ from ehrspark.schemas import EXPORT_DOCUMENT_SCHEMA, EXPORT_SECTION_FIELDS
 from ehrspark.sections.builders import SectionContext, build_sections
 from ehrspark.sections.profiles import EXTRACT
 from ehrspark.sources.catalog import Catalog
+from ehrspark.sources.outputs import replace_own_folder
 
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss", "dateFormat": "yyyy-MM-dd",
                 "ignoreNullFields": "true"}
@@ -101,8 +102,10 @@ def documents_json_lines(docs: DataFrame) -> DataFrame:
 
 
 def write_documents(docs: DataFrame, path: str) -> None:
-    """Write documents as JSON lines, replacing the folder as a whole."""
-    docs.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+    """Write documents as JSON lines, replacing this library's earlier output
+    in the folder as a whole (see :mod:`ehrspark.sources.outputs`)."""
+    replace_own_folder(docs.sparkSession, path,
+                       lambda mode: docs.write.mode(mode).options(**JSON_OPTIONS).json(path))
 
 
 def read_documents(spark, path: str) -> DataFrame:

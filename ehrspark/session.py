@@ -26,9 +26,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def output_root(spark: SparkSession) -> str:
     """Shared folder for job outputs that must outlive a task: the checkpoint
-    folder's parent area, under ``ehrspark-output``."""
+    folder, under ``ehrspark-exports``."""
     conf = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    return conf.rstrip("/") + "/ehrspark-output"
+    return conf.rstrip("/") + "/ehrspark-exports"
 
 
 def recommended_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20

@@ -23,6 +23,7 @@ from ehrspark.operators.cohort import kept_visits
 from ehrspark.plans.extract import JSON_OPTIONS, extract_documents
 from ehrspark.schemas import EXPORT_DOCUMENT_SCHEMA, SOURCE_SCHEMAS
 from ehrspark.sources.catalog import Catalog
+from ehrspark.sources.outputs import replace_own_folder
 
 
 def visit_stream(spark: SparkSession, folder: str, glob: str | None = None,
@@ -41,8 +42,9 @@ def export_batch(catalog: Catalog, batch: DataFrame, batch_id: int, out_path: st
     """Export the kept visits of one micro-batch to its own folder; the other
     tables are read as they stand when the batch runs."""
     docs = extract_documents(catalog.fresh(), kept_visits(batch, codes), codes, selective=True)
-    (docs.write.mode("overwrite").options(**JSON_OPTIONS)
-     .json(f"{out_path.rstrip('/')}/batch_id={int(batch_id)}"))
+    path = f"{out_path.rstrip('/')}/batch_id={int(batch_id)}"
+    replace_own_folder(docs.sparkSession, path,
+                       lambda mode: docs.write.mode(mode).options(**JSON_OPTIONS).json(path))
 
 
 def extract_incremental(catalog: Catalog, folder: str, out_path: str, checkpoint: str,

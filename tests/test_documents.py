@@ -165,3 +165,17 @@ def test_log_search_bounds_and_streams(spark):
     assert search_logs(lines, stream="stdout").count() == 1
     with pytest.raises(ValueError):
         search_logs(lines, stream="all")
+
+
+def test_exports_replace_only_their_own_folders(spark, small, scratch):
+    foreign = os.path.join(scratch, "foreign")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "keep.txt"), "w") as fh:
+        fh.write("not ours")  # a folder the library did not write
+    with pytest.raises(FileExistsError):
+        jobs.extract_all_visits(spark, small, out_path=foreign)
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))
+    own = os.path.join(scratch, "own")
+    n1 = jobs.rows_to_json(spark, small, out_path=own).count()
+    n2 = jobs.rows_to_json(spark, small, out_path=own).count()
+    assert n1 == n2 == spark.read.parquet(f"{small}/registration.parquet").count()
