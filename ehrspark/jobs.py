@@ -346,22 +346,6 @@ def extract_incremental(spark, root, out_path=None, checkpoint=None,
     return S.read_incremental_output(spark, out_path)
 
 
-SECTION_BUILDER_JOBS = {
-    "chief_complaint_sections": chief_complaint_sections,
-    "complaint_fallback_sections": complaint_fallback_sections,
-    "review_of_system_sections": review_of_system_sections,
-    "vital_sign_sections": vital_sign_sections,
-    "diagnosis_sections": diagnosis_sections,
-    "laboratory_sections": laboratory_sections,
-    "imaging_sections": imaging_sections,
-    "medication_sections": medication_sections,
-    "note_sections": note_sections,
-    "discharge_sections": discharge_sections,
-    "discharge_short_sections": discharge_short_sections,
-    "allergy_sections": allergy_sections,
-}
-
-
 def main(argv=None) -> None:
     import argparse
 

@@ -25,11 +25,6 @@ def live(c: str = "IsDeleted") -> Column:
     return F.col(c) == F.lit(False)
 
 
-def live_or_unknown(c: str = "IsDeleted") -> Column:
-    """Live allergy: the delete flag is false or NULL."""
-    return F.coalesce(F.col(c), F.lit(False)) == F.lit(False)
-
-
 def restrict(df: DataFrame, visits: DataFrame, key: str = "VisitID",
              visit_key: str = "VisitID") -> DataFrame:
     """Keep rows whose ``key`` is a VisitID of ``visits`` (a semi join).
