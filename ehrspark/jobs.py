@@ -34,16 +34,17 @@ from ehrspark.sources.catalog import Catalog, scan_table as _scan_table
 from ehrspark.streaming import incremental as S
 
 
-_CATALOGS: dict[tuple[int, str], Catalog] = {}
+_CATALOGS: dict[tuple[str, int, str], Catalog] = {}
 
 
 def catalog(spark: SparkSession, root: str) -> Catalog:
     """The session's catalog of ``root``, resolved once and reused by every job
     (``catalog(...).refresh()`` re-reads table listings)."""
-    key = (id(spark), root.rstrip("/"))
-    if key not in _CATALOGS:
-        _CATALOGS[key] = Catalog(spark, root)
-    return _CATALOGS[key]
+    key = (spark.sparkContext.applicationId, id(spark), root.rstrip("/"))
+    cached = _CATALOGS.get(key)
+    if cached is None or cached.spark is not spark:
+        cached = _CATALOGS[key] = Catalog(spark, root)
+    return cached
 
 
 def _kept(cat: Catalog) -> DataFrame:

@@ -1,5 +1,5 @@
 """Service log search."""
 
-from ehrspark.logs.search import read_log_lines, search_logs
+from ehrspark.logs.search import read_log_folder, read_log_lines, search_logs
 
-__all__ = ["read_log_lines", "search_logs"]
+__all__ = ["read_log_folder", "read_log_lines", "search_logs"]

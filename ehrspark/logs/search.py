@@ -34,6 +34,17 @@ def read_log_lines(spark: SparkSession, stdout_paths=None, stderr_paths=None) ->
     return out
 
 
+def read_log_folder(spark: SparkSession, folder: str, stderr_marker: str = "err") -> DataFrame:
+    """``stream, line`` for every text file in ``folder``; a file whose name
+    contains ``stderr_marker`` (for example ``service-err.log``) is standard
+    error, any other file standard output."""
+    df = spark.read.text(folder)
+    name = F.lower(F.col("_metadata.file_name"))
+    stream = F.when(name.contains(stderr_marker.lower()), F.lit("stderr")).otherwise(
+        F.lit("stdout"))
+    return df.select(stream.alias("stream"), F.col("value").alias("line"))
+
+
 def _bound(value) -> _dt.datetime | None:
     if value is None:
         return None

@@ -179,3 +179,17 @@ def test_exports_replace_only_their_own_folders(spark, small, scratch):
     n1 = jobs.rows_to_json(spark, small, out_path=own).count()
     n2 = jobs.rows_to_json(spark, small, out_path=own).count()
     assert n1 == n2 == spark.read.parquet(f"{small}/registration.parquet").count()
+
+
+def test_log_folder_streams_from_file_names(spark, scratch):
+    from ehrspark.logs import read_log_folder
+    folder = os.path.join(scratch, "logs")
+    os.makedirs(folder)
+    # Made-up service log lines for the test.
+    with open(os.path.join(folder, "service-out.log"), "w") as fh:
+        fh.write("[2024-01-01T00:00:00.000Z] [INFO] started\n")
+    with open(os.path.join(folder, "service-err.log"), "w") as fh:
+        fh.write("[2024-01-01T00:00:01.000Z] [ERROR] failed\n    at main (x.js:1)\n")
+    got = search_logs(read_log_folder(spark, folder), stream="stderr").collect()
+    assert [(r.stream, r.line) for r in got] == [("stderr",
+                                                  "[2024-01-01T00:00:01.000Z] [ERROR] failed")]
