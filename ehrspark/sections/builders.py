@@ -77,12 +77,16 @@ class SectionContext:
         if self._ids is None:
             ids = self.visits.select("VisitID")
             if self.selective:
-                n = ids.count()
+                # One job fetches at most pushdown_limit + 1 ids: enough to
+                # know both whether the ids can be pushed down and, when
+                # they can, the cohort size; only a larger cohort is counted.
+                head = ids.limit(self.pushdown_limit + 1).collect()
+                n = len(head) if len(head) <= self.pushdown_limit else ids.count()
                 if n <= self.broadcast_limit:
                     ids = F.broadcast(ids)
                     self._small = True
                 if n <= self.pushdown_limit:
-                    self._id_values = sorted({r[0] for r in ids.collect() if r[0] is not None})
+                    self._id_values = sorted({r[0] for r in head if r[0] is not None})
             self._ids = ids
         return self._ids
 
