@@ -26,6 +26,7 @@ from ehrspark.operators import predicates as P
 from ehrspark.operators import records as R
 from ehrspark.plans import extract as X
 from ehrspark.plans import history as HI
+from ehrspark.plans.extract import unique_output_path
 from ehrspark.plans.quality import section_clock_times as _clock_times
 from ehrspark.sections.builders import SectionContext, build_sections, run_builder
 from ehrspark.session import output_root
@@ -337,8 +338,10 @@ def extract_paged_loop(spark, root, limit=100) -> DataFrame:
 def extract_incremental(spark, root, out_path=None, checkpoint=None,
                         max_files_per_trigger=None) -> DataFrame:
     """Stream the visit table of ``root`` through the incremental export and
-    return everything exported so far (a re-run resumes from its checkpoint)."""
-    base = _out(spark, root, "extract_incremental")
+    return everything exported.  Pass ``out_path`` and ``checkpoint`` to keep
+    state between runs (a re-run then resumes and exports only new visits);
+    by default each call starts from an empty folder of its own."""
+    base = unique_output_path(_out(spark, root, "extract_incremental"), "run")
     out_path = out_path or base + "/out"
     checkpoint = checkpoint or base + "/checkpoint"
     q = S.extract_incremental(catalog(spark, root), root, out_path, checkpoint,
