@@ -78,16 +78,20 @@ def sample_guest_name(cat: Catalog) -> str | None:
 # ---- selection -----------------------------------------------------------
 
 def kept_visits(spark, root, excluded=None) -> DataFrame:
+    """Visits documents may include: status present and not cancelled (or not in ``excluded``)."""
     cat = catalog(spark, root)
     return C.kept_visits(cat.table("visit"), DEFAULT_CODES, excluded).select(
         "VisitID", "RegistrationID", "MRN", "VisitDate", "VisitTime", "GCVisitStatus")
 
 
 def visits_in_date_range(spark, root, date_from="2023-01-01", date_to="2023-12-31"):
+    """Kept visits dated within inclusive, optional bounds (default: the year 2023)."""
     return C.filter_date_range(kept_visits(spark, root), date_from, date_to)
 
 
 def match_identity(spark, root, mode="v1", mrn=None, name=None) -> DataFrame:
+    """Candidate visits of an identity under profile ``mode`` (default: the
+    busiest patient's MRN and the sample guest name, first profile)."""
     cat = catalog(spark, root)
     if mrn is None and name is None:
         mrn, name = busiest_patient(cat), sample_guest_name(cat)
@@ -96,6 +100,8 @@ def match_identity(spark, root, mode="v1", mrn=None, name=None) -> DataFrame:
 
 
 def search_patient_or_guest(spark, root, name=None) -> DataFrame:
+    """Kept visits whose patient or guest name contains ``name`` (default: the
+    sample guest name)."""
     cat = catalog(spark, root)
     name = name if name is not None else sample_guest_name(cat)
     regs = C.search_patient_or_guest(cat.table("registration"), cat.table("patient"),
@@ -105,33 +111,40 @@ def search_patient_or_guest(spark, root, name=None) -> DataFrame:
 
 
 def last_n_visits(spark, root, n=3) -> DataFrame:
+    """Newest ``n`` kept visits per visit MRN, all guests as one group (first profile)."""
     return C.last_n_visits(_kept(catalog(spark, root)), n)
 
 
 def last_n_visits_by_identity(spark, root, n=3) -> DataFrame:
+    """Newest ``n`` kept visits per identity, each guest apart (revision profile)."""
     cat = catalog(spark, root)
     return C.last_n_visits_by_identity(_kept(cat), cat.table("registration"), n)
 
 
 def keyset_page(spark, root, after=123, limit=100) -> DataFrame:
+    """One page of visit ids after a cursor, with the next cursor on every row."""
     return C.keyset_page(catalog(spark, root).table("visit"), after, limit)
 
 
 def order_documents(spark, root, profile="history") -> DataFrame:
+    """Kept visits numbered in history or export document order."""
     return D.order_documents(_kept(catalog(spark, root)), profile)
 
 
 def visit_identity(spark, root) -> DataFrame:
+    """Every visit with its registration, patient, guest and identity key."""
     cat = catalog(spark, root)
     return H.visit_identity(cat.table("visit"), cat.table("registration"),
                             cat.table("patient"), cat.table("guest"))
 
 
 def payer_flag(spark, root) -> DataFrame:
+    """Per registration number, whether the national insurer pays any of its visits."""
     return H.payer_flag(catalog(spark, root).table("visit"))
 
 
 def visit_header(spark, root) -> DataFrame:
+    """Document header rows of kept visits with triage, pregnancy, age, timestamp and payer."""
     cat = catalog(spark, root)
     return H.visit_header(_kept(cat), cat.table("registration"), cat.table("visit"))
 
@@ -143,14 +156,18 @@ def _visit_ids(df: DataFrame) -> DataFrame:
 
 
 def filter_compare(spark, root, field="GCVisitStatus", op="!=", value="X020^006"):
+    """Visits whose ``field`` compares to ``value`` with ``op`` (default: any
+    status other than cancelled)."""
     return _visit_ids(P.filter_compare(catalog(spark, root).table("visit"), field, op, value))
 
 
 def filter_in(spark, root, field="GCVisitStatus", values=("X020^001", "X020^002")):
+    """Visits whose ``field`` is one of ``values``."""
     return _visit_ids(P.filter_in(catalog(spark, root).table("visit"), field, list(values)))
 
 
 def filter_like(spark, root, field="PatientName", pattern="%an%"):
+    """Visits whose text ``field`` matches a wildcard ``pattern``, ignoring case."""
     return _visit_ids(P.filter_like(catalog(spark, root).table("visit"), field, pattern))
 
 
@@ -165,10 +182,12 @@ DEFAULT_TREE = P.Group("OR", (
 
 
 def filter_tree(spark, root, tree=DEFAULT_TREE):
+    """Visits matching a nested AND/OR tree of conditions and trusted fragments."""
     return _visit_ids(P.filter_tree(catalog(spark, root).table("visit"), tree))
 
 
 def filter_raw(spark, root, expression="VisitDate >= DATE'2023-01-01' AND LOSInDay >= 2"):
+    """Visits matching a trusted hand-written predicate."""
     return _visit_ids(P.filter_raw(catalog(spark, root).table("visit"), expression))
 
 
@@ -178,29 +197,35 @@ SCAN_COLUMNS = ("VisitID", "RegistrationID", "RegistrationNo", "MRN", "PatientNa
 
 
 def scan_table(spark, root, name="visit", required=SCAN_COLUMNS, where=None):
+    """A source table read with its declared schema after a required-column check."""
     return _scan_table(catalog(spark, root), name, required, where).select(*required)
 
 
 # ---- records and sections ----------------------------------------------------
 
 def dedupe_lab_orders(spark, root) -> DataFrame:
+    """Distinct live laboratory order lines of kept visits."""
     cat = catalog(spark, root)
     return R.dedupe_lab_orders(cat.table("charge_order"), _kept(cat))
 
 
 def lab_result_lines(spark, root) -> DataFrame:
+    """Per ordered lab item: result lines (full and short) and the abnormal flag."""
     return R.lab_result_lines(catalog(spark, root).table("lab_result"))
 
 
 def imaging_result_lines(spark, root) -> DataFrame:
+    """Per imaging transaction and item: every report text, in value order."""
     return R.imaging_result_lines(catalog(spark, root).table("imaging_result"))
 
 
 def live_allergies(spark, root) -> DataFrame:
+    """Live allergy entries of every patient with their list position."""
     return R.live_allergies(catalog(spark, root).table("patient"))
 
 
 def diagnoses_of_kept_visits(spark, root) -> DataFrame:
+    """Diagnosis records of kept visits with record and visit MRN side by side."""
     cat = catalog(spark, root)
     return R.diagnoses_of_kept_visits(cat.table("diagnosis"), _kept(cat))
 
@@ -233,11 +258,13 @@ allergy_sections = _builder("allergy")
 
 
 def union_sections(spark, root) -> DataFrame:
+    """Every revision-profile section of every kept visit, blank texts included."""
     cat = catalog(spark, root)
     return build_sections(SectionContext(cat, _kept(cat), HI.V2))
 
 
 def all_sections(spark, root) -> DataFrame:
+    """Every revision-profile section of every kept visit, blank texts removed."""
     return D.prune_blank_sections(union_sections(spark, root))
 
 
@@ -252,6 +279,7 @@ def cohort_sections(spark, root, cohort=None) -> DataFrame:
 
 
 def nest_sections(spark, root) -> DataFrame:
+    """Each kept visit with its sections as one ordered array (NULL when none)."""
     cat = catalog(spark, root)
     kept = _kept(cat)
     secs = D.prune_blank_sections(build_sections(SectionContext(cat, kept, HI.V2)))
@@ -259,6 +287,7 @@ def nest_sections(spark, root) -> DataFrame:
 
 
 def section_clock_times(spark, root) -> DataFrame:
+    """Stored clock texts of every record time column with their strict and repaired readings."""
     return _clock_times(catalog(spark, root))
 
 
@@ -266,6 +295,7 @@ def section_clock_times(spark, root) -> DataFrame:
 
 def patient_history(spark, root, mrn=None, name=None, date_from=None, date_to=None,
                     last_n=5) -> DataFrame:
+    """Revision-profile history of one patient (default: the busiest patient, newest 5 visits)."""
     cat = catalog(spark, root)
     if mrn is None and name is None:
         mrn = busiest_patient(cat)
@@ -274,6 +304,7 @@ def patient_history(spark, root, mrn=None, name=None, date_from=None, date_to=No
 
 def patient_history_v1(spark, root, mrn=None, name=None, date_from=None, date_to=None,
                        last_n=5) -> DataFrame:
+    """First-profile history of one patient (default: the busiest patient, newest 5 visits)."""
     cat = catalog(spark, root)
     if mrn is None and name is None:
         mrn = busiest_patient(cat)
@@ -288,19 +319,23 @@ def patient_history_batch(spark, root, mrns=None, date_from=None, date_to=None,
 
 
 def patient_history_lists(spark, root) -> DataFrame:
+    """Per patient, the diagnosis list and the vital-sign list over kept visits, newest first."""
     return HI.patient_history_lists(catalog(spark, root))
 
 
 def all_patient_histories(spark, root) -> DataFrame:
+    """Revision-profile documents of every identity, with its key."""
     return HI.all_patient_histories(catalog(spark, root))
 
 
 def documents_to_json(spark, root, root_form=True) -> DataFrame:
+    """All histories as JSON: per patient under a Visits root (or per visit)."""
     docs = all_patient_histories(spark, root)
     return J.documents_to_json(docs, root=root_form)
 
 
 def documents_from_json(spark, root) -> DataFrame:
+    """The per-patient JSON payloads parsed back into one row per visit document."""
     return J.documents_from_json(documents_to_json(spark, root, True))
 
 
@@ -313,25 +348,30 @@ def rows_to_json(spark, root, out_path=None) -> DataFrame:
 
 
 def registration_with_visits(spark, root, registration_ids=None) -> DataFrame:
+    """Registrations (all, or the listed ids) with the ordered array of their visits."""
     cat = catalog(spark, root)
     return D.registration_with_visits(cat.table("registration"), cat.table("visit"),
                                       registration_ids)
 
 
 def extract_visits(spark, root, limit=100, last_visit_id=123) -> DataFrame:
+    """One export page of compact documents (default: 100 visits after id 123)."""
     return X.extract_visits(catalog(spark, root), limit, last_visit_id)
 
 
 def extract_all_visits(spark, root, out_path=None) -> DataFrame:
+    """Every kept visit exported as JSON lines to a shared folder and read back."""
     out_path = out_path or _out(spark, root, "extract_all_visits")
     return X.extract_all_visits(catalog(spark, root), out_path)
 
 
 def visit_day_documents(spark, root) -> DataFrame:
+    """Retrieval chunks: one document per kept visit and section date."""
     return X.visit_day_documents(catalog(spark, root))
 
 
 def extract_paged_loop(spark, root, limit=100) -> DataFrame:
+    """The client paging loop's pages, all together (default page size 100)."""
     return X.extract_paged_loop(catalog(spark, root), limit)
 
 
@@ -351,6 +391,7 @@ def extract_incremental(spark, root, out_path=None, checkpoint=None,
 
 
 def main(argv=None) -> None:
+    """Command line: run one job over a source folder and show its rows."""
     import argparse
 
     ap = argparse.ArgumentParser(prog="python -m ehrspark.jobs")
