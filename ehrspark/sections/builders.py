@@ -301,9 +301,10 @@ def medication(ctx: SectionContext) -> DataFrame:
     if not ctx.profile.medication_short:
         plain += ["', Rute: '", "Route", "', Jumlah: '", "NumberOfDosageInString", "' '",
                   "DosingUnit"]
-    text = (f"CASE WHEN coalesce(IsCompound, false) THEN "
-            f"{S.concat_text(S.lit('Racikan: '), 'CompoundDrugname', S.lit(' -> '), 'MedicationLine')}"
-            f" ELSE {S.concat_text(*plain)} END")
+    compound = S.concat_text(S.lit("Racikan: "), "CompoundDrugname", S.lit(" -> "),
+                             "MedicationLine")
+    text = (f"CASE WHEN coalesce(IsCompound, false) THEN {compound} "
+            f"ELSE {S.concat_text(*plain)} END")
     return ctx.section(rx, "'Medication'", "PrescriptionOrderDetailID", None, None, None, text)
 
 
@@ -332,8 +333,9 @@ def _discharged(ctx: SectionContext) -> DataFrame:
 
 
 def discharge(ctx: SectionContext) -> DataFrame:
-    death = (f"CASE WHEN DateOfDeath IS NOT NULL THEN "
-             f"{S.concat_text(S.lit(' | Meninggal: '), S.date_text('DateOfDeath'), S.lit(' '), 'TimeOfDeath')} END")
+    died = S.concat_text(S.lit(" | Meninggal: "), S.date_text("DateOfDeath"), S.lit(" "),
+                         "TimeOfDeath")
+    death = f"CASE WHEN DateOfDeath IS NOT NULL THEN {died} END"
     text = S.concat_text(S.lit("Kondisi Keluar: "), "DischargeCondition", S.lit(" | Cara Keluar: "),
                          "DischargeMethod", S.labelled(" | Keterangan: ", "DischargeRemarks"),
                          death)

@@ -82,7 +82,8 @@ def test_payer_flag_any_visit_of_registration(spark):
         visit(1, RegistrationNo="R1", CustomerType="BPJS", BusinessPartnerName="bpjs kesehatan"),
         visit(2, RegistrationNo="R1", GCVisitStatus="X020^006"),
         visit(3, RegistrationNo="R2", CustomerType="BPJS", BusinessPartnerName=" BPJS  KESEHATAN"),
-        visit(4, RegistrationNo="R3", CustomerType="Personal", BusinessPartnerName="BPJS KESEHATAN")])
+        visit(4, RegistrationNo="R3", CustomerType="Personal",
+              BusinessPartnerName="BPJS KESEHATAN")])
     flags = {r.RegistrationNo: r.is_bpjs for r in H.payer_flag(cat.table("visit")).collect()}
     assert flags == {"R1": 1, "R2": 0, "R3": 0}
 
