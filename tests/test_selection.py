@@ -139,3 +139,17 @@ def test_filter_tree_semantics(spark):
         P.filter_raw(v, "VisitID = = 1")
     with pytest.raises(Exception):
         P.filter_raw(v, "NoSuchColumn = 1")
+
+
+def test_document_positions_are_a_dense_total_order(spark, small):
+    from ehrspark import jobs
+    from ehrspark.operators.documents import order_documents
+
+    kept = C.kept_visits(jobs.catalog(spark, small).table("visit"))
+    rows = order_documents(kept.repartition(5), "extract").collect()
+    by_pos = [r.VisitID for r in sorted(rows, key=lambda r: r.position)]
+    assert [r.position for r in sorted(rows, key=lambda r: r.position)] == \
+        list(range(1, len(rows) + 1))
+    assert by_pos == sorted(by_pos)
+    with pytest.raises(ValueError):
+        order_documents(kept, "other")
