@@ -257,6 +257,17 @@ discharge_short_sections = _builder("discharge_short", "extract")
 allergy_sections = _builder("allergy")
 
 
+def abnormal_lab_results(spark, root) -> DataFrame:
+    """Flagged laboratory result lines of kept visits with their order line."""
+    cat = catalog(spark, root)
+    return R.abnormal_lab_results(cat.table("charge_order"), cat.table("lab_result"), _kept(cat))
+
+
+def visit_section_counts(spark, root) -> DataFrame:
+    """Per kept visit and section type: section count and total text length."""
+    return D.section_counts(all_sections(spark, root))
+
+
 def union_sections(spark, root) -> DataFrame:
     """Every revision-profile section of every kept visit, blank texts included."""
     cat = catalog(spark, root)

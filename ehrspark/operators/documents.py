@@ -143,3 +143,13 @@ def registration_with_visits(registration: DataFrame, visit: DataFrame,
     kids = visit.select("RegistrationID", *fields).join(reg.select("RegistrationID"),
                                                         "RegistrationID", "left_semi")
     return nest_children(reg, kids, "RegistrationID", fields, "visits", ("VisitID",))
+
+
+def section_counts(sections: DataFrame) -> DataFrame:
+    """Per visit and section type: the number of sections and their total text
+    length (characters).  Counts and sums combine inside each partition before
+    the shuffle, so a visit with very many sections costs one small row per
+    partition, never one large task."""
+    return sections.groupBy("VisitID", "SectionType").agg(
+        F.count(F.lit(1)).alias("section_count"),
+        F.sum(F.length("SectionText")).cast("long").alias("text_length"))

@@ -147,3 +147,26 @@ def diagnoses_of_kept_visits(diagnosis: DataFrame, kept: DataFrame) -> DataFrame
     visits = kept.select("VisitID", F.col("MRN").alias("visit_MRN"), "VisitDate")
     return dx.join(visits, "VisitID").select("ID", "VisitID", "record_MRN", "visit_MRN",
                                              "VisitDate", "DiagnoseName", "IsDeleted")
+
+
+def abnormal_lab_results(charge_order: DataFrame, lab_result: DataFrame, kept: DataFrame,
+                         codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Flagged laboratory results of kept visits, one row per distinct result
+    line whose ResultFlag is set (not NULL, not normal), with its order line.
+
+    Results are filtered to flagged lines first (the flag predicate reaches
+    the scan), then joined to the distinct live LAB order lines of kept
+    visits on (transaction, item).
+    """
+    flagged = lab_result.filter(F.col("ResultFlag").isNotNull() &
+                                (F.col("ResultFlag") != F.lit(codes.normal_result_flag)))
+    full, _, _ = _lab_line_parts(codes)
+    lines = flagged.distinct().select(
+        F.col("ChargeTransactionID").alias("TransactionID"), "ItemID", "FractionName1",
+        F.coalesce(F.col("TextValue"), F.col("MetricResultValue").cast("string")).alias("result"),
+        "MetricUnit", "ResultFlag", full.alias("line"))
+    orders = dedupe_lab_orders(charge_order, kept).select(
+        "TransactionID", "ItemID", "VisitID", "TransactionDate", "ItemName1").distinct()
+    return orders.join(lines, ["TransactionID", "ItemID"]).select(
+        "VisitID", "TransactionID", "ItemID", "TransactionDate", "ItemName1", "FractionName1",
+        "result", "MetricUnit", "ResultFlag", "line")
