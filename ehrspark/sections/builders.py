@@ -225,25 +225,48 @@ def _item_list(items: str, render: str) -> str:
             f"array_join(array_sort(transform({live_items}, x -> {render})), '; ') END")
 
 
-def review_of_system(ctx: SectionContext) -> DataFrame:
+def _ros_text() -> str:
     state = ("CASE WHEN coalesce(x.IsNotExamined, false) THEN 'Not Examined' "
              "WHEN coalesce(x.IsNormal, false) THEN 'Normal' "
              "WHEN coalesce(x.IsOther, false) THEN 'Other' ELSE 'Abnormal' END")
     render = S.concat_text("x.ROSystem", "': '", state, S.labelled(" : ", "x.Remarks"))
-    obs = _observations(ctx, "ROS", "Systems")
-    return ctx.section(obs, "'ReviewOfSystem'", "ID", "ObservationDate", "ObservationTime",
-                       "ParamedicName", _item_list("Systems", render))
+    return _item_list("Systems", render)
 
 
-def vital_sign(ctx: SectionContext) -> DataFrame:
+def _vital_text(ctx: SectionContext) -> str:
     value = (f"CASE WHEN {S.is_blank('x.VitalSignValue')} THEN '-' "
              f"WHEN x.GCValueType = {S.lit(ctx.codes.vital_value_with_unit)} "
              f"THEN {S.concat_text('x.VitalSignValue', S.lit(' '), 'x.ValueUnit')} "
              "ELSE x.VitalSignValue END")
     render = S.concat_text("x.VitalSignLabel", "': '", value)
+    return _item_list("VitalSigns", render)
+
+
+def review_of_system(ctx: SectionContext) -> DataFrame:
+    obs = _observations(ctx, "ROS", "Systems")
+    return ctx.section(obs, "'ReviewOfSystem'", "ID", "ObservationDate", "ObservationTime",
+                       "ParamedicName", _ros_text())
+
+
+def vital_sign(ctx: SectionContext) -> DataFrame:
     obs = _observations(ctx, "VITAL", "VitalSigns")
     return ctx.section(obs, "'VitalSign'", "ID", "ObservationDate", "ObservationTime",
-                       "ParamedicName", _item_list("VitalSigns", render))
+                       "ParamedicName", _vital_text(ctx))
+
+
+def observations(ctx: SectionContext) -> DataFrame:
+    """Review-of-system and vital-sign sections from one scan of ``observation``:
+    the same rows as :func:`review_of_system` plus :func:`vital_sign`, with one
+    restriction to the cohort instead of two."""
+    obs = ctx.table("observation").filter(
+        F.col("ObservationKind").isin("ROS", "VITAL") & live()).select(
+        "ID", "VisitID", "ObservationKind", "ObservationDate", "ObservationTime",
+        "ParamedicName", "Systems", "VitalSigns")
+    obs = ctx.in_cohort(obs)
+    stype = "CASE WHEN ObservationKind = 'ROS' THEN 'ReviewOfSystem' ELSE 'VitalSign' END"
+    text = f"CASE WHEN ObservationKind = 'ROS' THEN {_ros_text()} ELSE {_vital_text(ctx)} END"
+    return ctx.section(obs, stype, "ID", "ObservationDate", "ObservationTime", "ParamedicName",
+                       text)
 
 
 def diagnosis(ctx: SectionContext) -> DataFrame:
@@ -427,6 +450,7 @@ BUILDERS: dict[str, Builder] = {
     "complaint_fallback": complaint_fallback,
     "review_of_system": review_of_system,
     "vital_sign": vital_sign,
+    "observations": observations,
     "diagnosis": diagnosis,
     "laboratory": laboratory,
     "imaging": imaging,

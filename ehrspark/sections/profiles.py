@@ -37,8 +37,10 @@ class Profile:
                                                             if n not in self.builders))
 
 
+# Review-of-system and vital-sign sections come from one builder ("observations")
+# that scans the observation table once.
 V2_BUILDERS = (
-    "chief_complaint", "review_of_system", "vital_sign", "diagnosis", "laboratory",
+    "chief_complaint", "observations", "diagnosis", "laboratory",
     "imaging", "medication", "notes", "procedure", "discharge", "allergy", "surgery",
     "radiotherapy", "hemodialysis", "nutrition",
 )
@@ -47,7 +49,7 @@ V2 = Profile("v2", V2_BUILDERS)
 
 V1 = Profile(
     "v1",
-    ("chief_complaint", "complaint_fallback", "review_of_system", "vital_sign", "diagnosis",
+    ("chief_complaint", "complaint_fallback", "observations", "diagnosis",
      "laboratory", "imaging", "medication", "notes", "procedure", "discharge", "follow_up"),
     time_as_text=True, abnormal_outside_lab=None, diagnosis_v1=True,
     repair_procedure_time=False)
