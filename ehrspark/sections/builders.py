@@ -8,11 +8,18 @@ DiagnosisType, IsAbnormal, SectionText`` (laboratory and imaging add
 projection; detail lists are aggregated per parent key first
 (:mod:`ehrspark.operators.records`).
 
+Each output field is one Spark SQL expression and a builder projects with a
+single ``selectExpr``, which keeps plan construction fast for plans with many
+branches.
+
 Plan shape.  For large cohorts copies are removed *before* the restriction to
-the cohort: the distinct shuffles on the whole row, which spreads evenly,
-whereas de-duplicating after a join on VisitID would put every record of a
-long hospital stay in one task.  For small cohorts (``selective``) the cohort
-is applied first so the distinct sees only the patient's rows.
+the cohort, keyed by the record id (rows equal in their id are copies): that
+shuffle spreads evenly, and the join on VisitID above it stays free for
+adaptive execution to split the partition of a long hospital stay.
+De-duplicating after the join would put every record of that stay in one
+task.  For small cohorts (``selective``) the cohort is counted once,
+broadcast, and -- when small enough -- pushed into the scans as a VisitID
+filter, so the distinct sees only the patient's rows.
 """
 
 from __future__ import annotations
