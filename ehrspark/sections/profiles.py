@@ -30,7 +30,16 @@ class Profile:
     repair_procedure_time: bool = True
 
     def without(self, *names: str) -> "Profile":
-        return replace(self, builders=tuple(b for b in self.builders if b not in names))
+        """The profile minus some builders.  Removing ``review_of_system`` or
+        ``vital_sign`` splits the combined ``observations`` builder and keeps
+        the other half."""
+        out = []
+        for b in self.builders:
+            if b == "observations" and set(names) & set(OBSERVATION_PARTS):
+                out += [p for p in OBSERVATION_PARTS if p not in names]
+            elif b not in names:
+                out.append(b)
+        return replace(self, builders=tuple(out))
 
     def plus(self, *names: str) -> "Profile":
         return replace(self, builders=self.builders + tuple(n for n in names
@@ -39,6 +48,7 @@ class Profile:
 
 # Review-of-system and vital-sign sections come from one builder ("observations")
 # that scans the observation table once.
+OBSERVATION_PARTS = ("review_of_system", "vital_sign")
 V2_BUILDERS = (
     "chief_complaint", "observations", "diagnosis", "laboratory",
     "imaging", "medication", "notes", "procedure", "discharge", "allergy", "surgery",

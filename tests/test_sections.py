@@ -218,3 +218,18 @@ def test_section_times_follow_the_strict_rule(spark):
         t(1900, 1, 1, 9, 30), t(1900, 1, 1, 9, 5), t(1900, 1, 1, 9, 30, 17), None, None, None,
         None, t(1900, 1, 1), t(1900, 1, 1), None, None, None, t(1900, 1, 1, 23, 59, 59), None]
     assert spark.range(1).select(F.lit(1)).count() == 1
+
+
+def test_profile_without_splits_the_observation_builder(spark):
+    p = V2.without("vital_sign")
+    assert "observations" not in p.builders and "review_of_system" in p.builders
+    assert "vital_sign" not in p.builders
+    cat = catalog(spark, visit=[visit(1)], observation=[
+        dict(ID=1, VisitID=1, ObservationKind="ROS", ObservationDate=D(2024, 1, 2),
+             IsDeleted=False, Systems=[("Mata", True, None, None, None, False)]),
+        dict(ID=2, VisitID=1, ObservationKind="VITAL", ObservationDate=D(2024, 1, 2),
+             IsDeleted=False, VitalSigns=[("Nadi", "80", None, None, False)])])
+    kept = kept_visits(cat.table("visit"))
+    both = {r.SectionType for r in build_sections(SectionContext(cat, kept, V2)).collect()}
+    only = {r.SectionType for r in build_sections(SectionContext(cat, kept, p)).collect()}
+    assert both == {"ReviewOfSystem", "VitalSign"} and only == {"ReviewOfSystem"}
