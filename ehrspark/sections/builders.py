@@ -132,11 +132,16 @@ class SectionContext:
         long stay holding a tenth of all notes is a single task.
         """
         if self.selective:
-            return restrict(self.scan_filter(df, key), self.visit_ids, key).distinct()
+            return self.in_cohort(df, key).distinct()
         return restrict(df.dropDuplicates([record_id]), self.visit_ids, key)
 
     def in_cohort(self, df: DataFrame, key: str = "VisitID") -> DataFrame:
-        return restrict(self.scan_filter(df, key), self.visit_ids, key)
+        """Rows of the cohort's visits: the pushed-down ``IN`` filter alone when
+        the ids were fetched (it is exact), else a semi join."""
+        ids = self.visit_ids
+        if self._id_values is not None:
+            return self.scan_filter(df, key)
+        return restrict(df, ids, key)
 
     @property
     def time_type(self) -> str:
