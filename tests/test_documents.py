@@ -193,3 +193,34 @@ def test_log_folder_streams_from_file_names(spark, scratch):
     got = search_logs(read_log_folder(spark, folder), stream="stderr").collect()
     assert [(r.stream, r.line) for r in got] == [("stderr",
                                                   "[2024-01-01T00:00:01.000Z] [ERROR] failed")]
+
+
+def test_scan_table_checks_required_columns_before_reading(spark, small, scratch):
+    from ehrspark import Catalog
+    from ehrspark.sources.catalog import MissingColumnsError, scan_table
+
+    visit = spark.read.parquet(f"{small}/visit.parquet")
+    folder = os.path.join(scratch, "tables")
+    visit.drop("LOSInDay").withColumn("Extra", F.lit(1)).write.parquet(
+        os.path.join(folder, "visit.parquet"))
+    cat = Catalog(spark, folder)
+    with pytest.raises(MissingColumnsError):
+        scan_table(cat, "visit", required=["VisitID", "LOSInDay"])
+    df = scan_table(cat, "visit", required=["VisitID", "MRN"])
+    assert "Extra" not in df.columns and df.count() == visit.count()
+    assert df.schema["LOSInDay"].dataType.simpleString() == "decimal(18,2)"
+    assert df.filter(F.col("LOSInDay").isNotNull()).count() == 0
+
+
+def test_read_log_lines_by_stream(spark, scratch):
+    from ehrspark.logs import read_log_lines
+    out, err = os.path.join(scratch, "out.log"), os.path.join(scratch, "err.log")
+    # Made-up service log lines for the test.
+    with open(out, "w") as fh:
+        fh.write("[2024-01-01T00:00:00.000Z] [INFO] up\n")
+    with open(err, "w") as fh:
+        fh.write("[2024-01-01T00:00:00.000Z] [ERROR] down\n")
+    lines = read_log_lines(spark, stdout_paths=[out], stderr_paths=[err])
+    assert sorted((r.stream, r.line[-4:]) for r in lines.collect()) == [
+        ("stderr", "down"), ("stdout", "] up")]
+    assert read_log_lines(spark).count() == 0
