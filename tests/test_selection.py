@@ -153,3 +153,18 @@ def test_document_positions_are_a_dense_total_order(spark, small):
     assert by_pos == sorted(by_pos)
     with pytest.raises(ValueError):
         order_documents(kept, "other")
+
+
+def test_codes_are_overridable(spark):
+    from ehrspark.codes import Codes
+
+    cat = catalog(spark, visit=[
+        visit(1, GCVisitStatus="X020^006", CustomerType="JKN", BusinessPartnerName="Dana Sehat"),
+        visit(2, GCVisitStatus="X020^009")])
+    custom = Codes(excluded_visit_status=("X020^009",), insurer_customer_type="JKN",
+                   insurer_partner_name="dana sehat")
+    assert ids(C.kept_visits(cat.table("visit"), custom)) == [1]
+    flags = {r.RegistrationNo: r.is_bpjs for r in H.payer_flag(cat.table("visit"), custom)
+             .collect()}
+    assert flags == {"R1": 1, "R2": 0}
+    assert custom.item_type_code(" GIZI ") == "X001^009"
