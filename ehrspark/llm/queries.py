@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ehrspark.llm import mixing, packing, personal_data, quality, simhash, token_store
+from ehrspark.llm import (
+    conversations, embeddings, language, mixing, packing, personal_data, quality, repeats, simhash,
+    token_store)
 from ehrspark.llm.storage import new_path, read_table
 from ehrspark.llm.tokens import tokenizer_file
 
@@ -63,3 +65,27 @@ def packed_sequences(spark: SparkSession, root: str, folder: str | None = None)
     return packing.pack_documents(
         read_table(spark, root, "documents"), tokenizer_file(VOCABULARY, folder), end=1).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's predicted language, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    profiles = language.learn(docs.where(~held_out))
+    return language.predict(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's number of near duplicates and its group."""
+    return embeddings.near_duplicates(read_table(spark, root, "embeddings"))
+
+
+def chat_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged conversation that is not the beginning of a longer one, as chat text."""
+    return conversations.maximal_conversations(read_table(spark, root, "conversations"))
+
+
+def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that occur earlier."""
+    return repeats.remove_repeats(read_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

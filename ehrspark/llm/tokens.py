@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from ehrspark.llm.words import code_words
+from ehrspark.llm.words import code_words, spread
 
 #: Words whose ids a task remembers; it starts afresh beyond that, which changes no result.
 REMEMBERED = 300_000
@@ -58,19 +58,12 @@ class Encoder:
             self._ids.clear()
         new = [w for w in vocabulary if w not in self._ids]
         self._ids.update(zip(new, self._encode(new), strict=True))
-        held = [self._ids[w] for w in vocabulary]
-        pool = np.frombuffer(b"".join(held), ID)
-        lengths = np.array([len(h) // ID.itemsize for h in held], np.int64)
-        begins = np.cumsum(lengths) - lengths
-
-        counts = lengths[words.codes]
-        before = np.concatenate([[0], np.cumsum(counts)])
-        n = len(words.offsets) - 1
-        offsets = before[words.offsets] + np.arange(n + 1)  # one end id for each text before
+        values, counts = spread([self._ids[w] for w in vocabulary], ID, words.codes)
+        before = np.concatenate([[0], np.cumsum(counts)])[words.offsets]
+        text = np.arange(len(texts))
+        offsets = before + np.arange(len(before))  # one end id for each text before
         result = np.full(offsets[-1], end, ID)
-        place = np.arange(before[-1])
-        source = pool[np.repeat(begins[words.codes] - before[:-1], counts) + place]
-        result[place + np.repeat(np.arange(n), np.diff(before[words.offsets]))] = source
+        result[np.arange(len(values)) + np.repeat(text, np.diff(before))] = values
         return result, offsets
 
 

@@ -107,3 +107,14 @@ def covered(starts: np.ndarray, length: int, total: int) -> np.ndarray:
 def sums(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of ``flags`` between each two neighbouring offsets."""
     return np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])[offsets])
+
+
+def spread(items: list[bytes], kind: np.dtype, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of ``items[c]`` for every code ``c``, one after another, and how many each code gives."""
+    pool = np.frombuffer(b"".join(items), kind)
+    lengths = np.array([len(i) // np.dtype(kind).itemsize for i in items], np.int64)
+    begins = np.cumsum(lengths) - lengths
+    counts = lengths[codes]
+    total = np.cumsum(counts)
+    places = np.arange(total[-1] if len(total) else 0) + np.repeat(begins[codes] - (total - counts), counts)
+    return pool[places], counts
