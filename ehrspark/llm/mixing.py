@@ -23,7 +23,7 @@ SHARD_SLOTS = 4096
 #: Slots that one row of a source stands for before they are listed.
 SEGMENT = 1 << 16
 #: Steps of a permutation: each index meets its partner and a hash says whether they swap.
-SWAPS = 24
+SWAPS = 12
 
 WORD = r"[^\x20\x09-\x0D]+"
 WORD_AND_SPACE = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
@@ -61,12 +61,12 @@ def targets(sizes: DataFrame, weights: Sequence[float], share: float, most: int)
                         .otherwise(F.least(F.col("cap").cast("double"), final * F.col("weight"))).alias("target"))
 
 
-def permuted(index: Column, count: Column, *key: Column) -> Column:
-    """A pseudorandom permutation of 0 to ``count`` - 1, another one for each key."""
+def permuted(index: Column, count: Column, key: Column) -> Column:
+    """A pseudorandom permutation of 0 to ``count`` - 1, another one for each ``key``, a long."""
 
     def swap(place: Column, step: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(*key, step), count) - place + count, count)
-        return F.when(F.xxhash64(*key, step, F.greatest(place, partner)) % 2 == 0, partner).otherwise(place)
+        partner = F.pmod(F.pmod(F.xxhash64(key, step), count) - place + count, count)
+        return F.when(F.xxhash64(key, step, F.greatest(place, partner)) % 2 == 0, partner).otherwise(place)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(SWAPS)), index, swap)
 
@@ -92,8 +92,9 @@ def slots(quotas: DataFrame, block: int, seed: int) -> DataFrame:
     place = F.col("slot") % per_pass
     return (numbered.join(quotas, "queue")
             .withColumn("pass", F.floor(F.col("slot") / per_pass)).withColumn("place", place)
+            .withColumn("key", F.xxhash64(F.lit(seed), "queue", "pass"))
             .withColumn("block", F.when(F.col("place") >= whole, F.col("place")).otherwise(
-                permuted(F.col("place"), whole, F.lit(seed), F.col("queue"), F.col("pass"))))
+                permuted(F.col("place"), whole, F.col("key"))))
             .withColumn("take", F.least(
                 F.lit(block), F.col("quota") - F.col("pass") * F.col("source_size") - F.col("place") * block))
             .select("shard", "queue", "pass", "block", "take"))
@@ -138,18 +139,19 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     ``n_chars``, where there is such a column, its length.  Rows equal in
     ``doc_id``, ``source`` and ``text`` all give what the first one gives.
     """
-    runs = mix(docs, **options).groupBy("doc_id", "text_hash").agg(F.min("taken").alias("taken")).select(
-        F.col("doc_id").alias("mix_id"), F.col("text_hash").alias("mix_hash"),
+    runs = mix(docs, **options).groupBy("doc_id", "text_hash", "size").agg(F.min("taken").alias("taken")).select(
+        F.col("doc_id").alias("mix_id"), F.col("text_hash").alias("mix_hash"), F.col("size").alias("mix_size"),
         F.explode(F.array_distinct(F.col("taken")["pass"])).alias("mix_pass"), F.col("taken").alias("mix_taken"))
-    words = F.regexp_extract_all("text", F.lit(WORD_AND_SPACE), F.lit(0))
-    text = F.when(F.size("mix_words") == F.expr(
-        "aggregate(filter(mix_taken, r -> r.pass = mix_pass), 0L, (n, r) -> n + r.count)"), F.col("text")).otherwise(
-        F.expr("array_join(flatten(transform(array_sort(filter(mix_taken, r -> r.pass = mix_pass),"
-               " (a, b) -> cast(sign(a.first - b.first) as int)),"
-               " r -> slice(mix_words, cast(r.first + 1 as int), cast(r.count as int)))), '')"))
+    runs = runs.withColumn("mix_taken", F.expr(
+        "array_sort(filter(mix_taken, r -> r.pass = mix_pass), (a, b) -> cast(sign(a.first - b.first) as int))"))
+    whole = F.expr("aggregate(mix_taken, 0L, (n, r) -> n + r.count) = mix_size")
+    # The words are looked for only where the mix leaves some out.
+    words = f"regexp_extract_all(text, '{WORD_AND_SPACE}', 0)".replace("\\", "\\\\")
+    parts = F.expr(f"array_join(flatten(transform(array({words}), w -> flatten(transform(mix_taken,"
+                   " r -> slice(w, cast(r.first + 1 as int), cast(r.count as int)))))), '')")
     held = docs.withColumn("mix_hash", F.xxhash64(F.col("source").cast("string"), F.col("text").cast("string")))
     found = held.join(runs, held["doc_id"].eqNullSafe(runs.mix_id) & (held["mix_hash"] == runs["mix_hash"]))
-    found = found.withColumn("mix_words", words).withColumn("text", text)
+    found = found.withColumn("text", F.when(whole, F.col("text")).otherwise(parts))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return found.select(docs.columns)
