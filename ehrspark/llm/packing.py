@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from ehrspark.llm.queues import laid_out, queue_name
 from ehrspark.llm.storage import new_path, stored
-from ehrspark.llm.token_store import pack, unpack
-from ehrspark.llm.tokens import ID, encoder
+from ehrspark.llm.tokens import ID, TEXT_BYTES, encoder
 from ehrspark.llm.words import slices
 
 SEQUENCE = 2048
@@ -32,22 +31,22 @@ ROUND_GROUP = 10_000
 
 
 def encoded(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
-    """``row``, ``doc_id``, ``queue``, ``doc_tokens`` and the packed ids of every row of ``docs``, stored."""
+    """``row``, ``doc_id``, ``queue``, ``doc_tokens`` and the ids of every row of ``docs``, stored."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=TEXT_BYTES):
             ids, offsets = encoder(tokenizer).encode(part.column("text"), end)
-            packed = [pack(ids[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            data, cuts = ids.tobytes(), (offsets * ID.itemsize).tolist()
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("queue"), pa.array(np.diff(offsets), pa.int64()),
-                 pa.array([p for p, _ in packed], pa.list_(pa.int32())), pa.array([d for _, d in packed], pa.binary())],
-                ["doc_id", "queue", "doc_tokens", "planes", "data"])
+                 pa.array([data[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())],
+                ["doc_id", "queue", "doc_tokens", "data"])
 
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), queue_name().alias("queue"),
                         F.col("text").cast("string").alias("text")).mapInArrow(
-        rows, "doc_id long, queue string, doc_tokens long, planes array<int>, data binary")
+        rows, "doc_id long, queue string, doc_tokens long, data binary")
     path = new_path(docs.sparkSession, "encoded")
-    found.withColumn("row", F.monotonically_increasing_id()).write.option("compression", "uncompressed").parquet(path)
+    found.withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -98,14 +97,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = 1,
         for batch in batches:
             for part in slices(iter([batch]), "data"):
                 found = {name: [] for name in names}
-                for doc_id, position, planes, data in zip(*(part.column(c).to_pylist() for c in (
-                        "doc_id", "position", "planes", "data")), strict=True):
-                    ids = unpack(planes, data)
-                    first, last = position // SEQUENCE, (position + len(ids) - 1) // SEQUENCE
-                    cuts = [0, *((s * SEQUENCE - position) for s in range(first + 1, last + 1)), len(ids)]
+                for doc_id, position, data in zip(*(part.column(c).to_pylist() for c in (
+                        "doc_id", "position", "data")), strict=True):
+                    size = len(data) // ID.itemsize
+                    first, last = position // SEQUENCE, (position + size - 1) // SEQUENCE
+                    cuts = [0, *((s * SEQUENCE - position) for s in range(first + 1, last + 1)), size]
                     for sequence, a, b in zip(range(first, last + 1), cuts[:-1], cuts[1:], strict=True):
-                        for name, value in zip(names, (doc_id, a, b - a, len(ids), sequence,
-                                                       position + a - sequence * SEQUENCE, ids[a:b].tobytes()),
+                        for name, value in zip(names, (doc_id, a, b - a, size, sequence,
+                                                       position + a - sequence * SEQUENCE,
+                                                       data[a * ID.itemsize:b * ID.itemsize]),
                                                strict=True):
                             found[name].append(value)
                 yield pa.RecordBatch.from_arrays(
@@ -114,5 +114,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = 1,
     names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
     rows = encoded(docs, tokenizer, end)
     placed = rows.join(positions(rows.select("row", "doc_id", "queue", "doc_tokens"), weights), "row")
-    return placed.select("doc_id", "position", "planes", "data").mapInArrow(
+    return placed.select("doc_id", "position", "data").mapInArrow(
         pieces, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")

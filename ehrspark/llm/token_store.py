@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ehrspark.llm.tokens import ID, encoder
+from ehrspark.llm.tokens import ID, TEXT_BYTES, encoder
 from ehrspark.llm.words import slices
 
 BLOCK = 1 << 16
@@ -67,7 +67,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 2) -> No
             return pa.RecordBatch.from_pylist([dict(zip(
                 CHUNKS.names, (part, first, doc_ids, lengths.tolist(), *pack(ids)), strict=True))], CHUNKS)
 
-        for rows in slices(batches):
+        for rows in slices(batches, limit=TEXT_BYTES):
             ids, offsets = encoder(tokenizer).encode(rows.column("text"), end)
             held.append((ids, rows.column("doc_id").to_pylist(), np.diff(offsets)))
             size = sum(len(h[0]) for h in held)

@@ -112,7 +112,7 @@ def sums(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def spread(items: list[bytes], kind: np.dtype, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values of ``items[c]`` for every code ``c``, one after another, and how many each code gives."""
     pool = np.frombuffer(b"".join(items), kind)
-    lengths = np.array([len(i) // np.dtype(kind).itemsize for i in items], np.int64)
+    lengths = np.fromiter(map(len, items), np.int64, len(items)) // np.dtype(kind).itemsize
     begins = np.cumsum(lengths) - lengths
     counts = lengths[codes]
     total = np.cumsum(counts)
