@@ -6,6 +6,7 @@ object.  Pass a modified :class:`Codes` to any operator that takes ``codes``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 
@@ -30,19 +31,25 @@ class Codes:
     # Payer columns of the national health insurer.
     insurer_customer_type: str = "BPJS"
     insurer_partner_name: str = "BPJS KESEHATAN"
-    # Item-type aliases of the item master, in order X001^001 .. X001^009.
-    item_type_aliases: tuple[str, ...] = field(default=(
-        "pelayanan", "obat", "alkes", "lab", "radiologi",
-        "penunjang_medis", "mcu", "non_medis", "gizi",
-    ))
-    item_type_code_prefix: str = "X001^"
+    # GCItemType code of each item-type name.
+    item_types: Mapping[str, str] = field(default_factory=lambda: {
+        "pelayanan": "X001^001",
+        "obat": "X001^002",
+        "alkes": "X001^003",
+        "lab": "X001^004",
+        "radiologi": "X001^005",
+        "penunjang_medis": "X001^006",
+        "mcu": "X001^007",
+        "non_medis": "X001^008",
+        "gizi": "X001^009",
+    }, hash=False)
 
     def item_type_code(self, alias: str) -> str:
         """Map a trimmed, lower-cased alias to its GCItemType code."""
         key = (alias or "").strip().lower()
-        if not key or key not in self.item_type_aliases:
+        if key not in self.item_types:
             raise ValueError(f"unknown item type alias: {alias!r}")
-        return f"{self.item_type_code_prefix}{self.item_type_aliases.index(key) + 1:03d}"
+        return self.item_types[key]
 
 
 DEFAULT_CODES = Codes()

@@ -9,8 +9,9 @@ mirror :mod:`ehrspark.functions.text` and :mod:`ehrspark.functions.clock`.
 
 from __future__ import annotations
 
-_SHORT = "^([0-9]{1,2}):([0-9]{2})$"
-_LONG = "^([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+# Twice escaped: the text stands in a SQL literal.  \\z is the very end, behind any line break.
+_SHORT = r"^([0-9]{1,2}):([0-9]{2})\\z"
+_LONG = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})\\z"
 
 
 def lit(text: str | None) -> str:

@@ -29,23 +29,16 @@ from ehrspark.plans import history as HI
 from ehrspark.plans.extract import unique_output_path
 from ehrspark.plans.quality import section_clock_times as _clock_times
 from ehrspark.sections.builders import SectionContext, build_sections, run_builder
+from ehrspark.refdata.items import item_catalogue as item_types
 from ehrspark.session import output_root
 from ehrspark.sources import json_io as J
 from ehrspark.sources.catalog import Catalog, scan_table as _scan_table
 from ehrspark.streaming import incremental as S
 
 
-_CATALOGS: dict[tuple[str, int, str], Catalog] = {}
-
-
 def catalog(spark: SparkSession, root: str) -> Catalog:
-    """The session's catalog of ``root``, resolved once and reused by every job
-    (``catalog(...).refresh()`` re-reads table listings)."""
-    key = (spark.sparkContext.applicationId, id(spark), root.rstrip("/"))
-    cached = _CATALOGS.get(key)
-    if cached is None or cached.spark is not spark:
-        cached = _CATALOGS[key] = Catalog(spark, root)
-    return cached
+    """The tables of ``root`` as they stand now; the branches of one plan share it."""
+    return Catalog(spark, root)
 
 
 def _kept(cat: Catalog) -> DataFrame:
@@ -59,8 +52,8 @@ def _out(spark: SparkSession, root: str, name: str) -> str:
 
 
 def busiest_patient(cat: Catalog) -> int | None:
-    """The MRN with the most kept visits (smallest MRN on ties): the default
-    patient of the history jobs.  One scalar aggregate."""
+    """The MRN with the most kept visits (smallest MRN on ties), for
+    trying the history jobs out.  One scalar aggregate."""
     reg = cat.table("registration").select("RegistrationID", "MRN")
     counts = (_kept(cat).select("RegistrationID").join(reg, "RegistrationID")
               .filter(F.col("MRN").isNotNull()).groupBy("MRN").count())
@@ -69,7 +62,7 @@ def busiest_patient(cat: Catalog) -> int | None:
 
 
 def sample_guest_name(cat: Catalog) -> str | None:
-    """Name of the guest with the smallest GuestID, trimmed: the default name search."""
+    """Name of the guest with the smallest GuestID, trimmed, for trying a name search out."""
     row = (cat.table("guest").filter(F.trim("FullName") != "")
            .orderBy("GuestID").select(F.trim("FullName").alias("n")).first())
     return None if row is None else row["n"]
@@ -84,26 +77,21 @@ def kept_visits(spark, root, excluded=None) -> DataFrame:
         "VisitID", "RegistrationID", "MRN", "VisitDate", "VisitTime", "GCVisitStatus")
 
 
-def visits_in_date_range(spark, root, date_from="2023-01-01", date_to="2023-12-31"):
-    """Kept visits dated within inclusive, optional bounds (default: the year 2023)."""
+def visits_in_date_range(spark, root, date_from=None, date_to=None):
+    """Kept visits dated within inclusive bounds; an absent bound does not filter."""
     return C.filter_date_range(kept_visits(spark, root), date_from, date_to)
 
 
 def match_identity(spark, root, mode="v1", mrn=None, name=None) -> DataFrame:
-    """Candidate visits of an identity under profile ``mode`` (default: the
-    busiest patient's MRN and the sample guest name, first profile)."""
+    """Candidate visits of an identity under profile ``mode``; ``mrn`` or ``name`` is required."""
     cat = catalog(spark, root)
-    if mrn is None and name is None:
-        mrn, name = busiest_patient(cat), sample_guest_name(cat)
     return C.match_identity(_kept(cat), cat.table("registration"), cat.table("patient"),
                             cat.table("guest"), mode, mrn, name)
 
 
-def search_patient_or_guest(spark, root, name=None) -> DataFrame:
-    """Kept visits whose patient or guest name contains ``name`` (default: the
-    sample guest name)."""
+def search_patient_or_guest(spark, root, name) -> DataFrame:
+    """Kept visits whose patient or guest name contains ``name``."""
     cat = catalog(spark, root)
-    name = name if name is not None else sample_guest_name(cat)
     regs = C.search_patient_or_guest(cat.table("registration"), cat.table("patient"),
                                      cat.table("guest"), name)
     return _kept(cat).select("VisitID", "RegistrationID").join(regs, "RegistrationID") \
@@ -121,8 +109,8 @@ def last_n_visits_by_identity(spark, root, n=3) -> DataFrame:
     return C.last_n_visits_by_identity(_kept(cat), cat.table("registration"), n)
 
 
-def keyset_page(spark, root, after=123, limit=100) -> DataFrame:
-    """One page of visit ids after a cursor, with the next cursor on every row."""
+def keyset_page(spark, root, after=0, limit=None) -> DataFrame:
+    """One page of visit ids after a cursor (default: all), with the next cursor on every row."""
     return C.keyset_page(catalog(spark, root).table("visit"), after, limit)
 
 
@@ -255,6 +243,8 @@ note_sections = _builder("notes")
 discharge_sections = _builder("discharge")
 discharge_short_sections = _builder("discharge_short", "extract")
 allergy_sections = _builder("allergy")
+procedure_sections = _builder("procedure")
+follow_up_sections = _builder("follow_up", "v1")
 
 
 def abnormal_lab_results(spark, root) -> DataFrame:
@@ -302,27 +292,26 @@ def section_clock_times(spark, root) -> DataFrame:
     return _clock_times(catalog(spark, root))
 
 
+def item_catalogue(spark, root, item_type=None) -> DataFrame:
+    """Items in use with the name of their type: of one ``item_type``, or of all that have a name."""
+    return item_types(catalog(spark, root).table("item_master"), item_type)
+
+
 # ---- documents ---------------------------------------------------------------
 
 def patient_history(spark, root, mrn=None, name=None, date_from=None, date_to=None,
-                    last_n=5) -> DataFrame:
-    """Revision-profile history of one patient (default: the busiest patient, newest 5 visits)."""
-    cat = catalog(spark, root)
-    if mrn is None and name is None:
-        mrn = busiest_patient(cat)
-    return HI.patient_history(cat, mrn, name, date_from, date_to, last_n)
+                    last_n=None) -> DataFrame:
+    """Revision-profile history of one patient; ``mrn`` or ``name`` is required."""
+    return HI.patient_history(catalog(spark, root), mrn, name, date_from, date_to, last_n)
 
 
 def patient_history_v1(spark, root, mrn=None, name=None, date_from=None, date_to=None,
-                       last_n=5) -> DataFrame:
-    """First-profile history of one patient (default: the busiest patient, newest 5 visits)."""
-    cat = catalog(spark, root)
-    if mrn is None and name is None:
-        mrn = busiest_patient(cat)
-    return HI.patient_history_v1(cat, mrn, name, date_from, date_to, last_n)
+                       last_n=None) -> DataFrame:
+    """First-profile history of one patient; ``mrn`` or ``name`` is required."""
+    return HI.patient_history_v1(catalog(spark, root), mrn, name, date_from, date_to, last_n)
 
 
-def patient_history_batch(spark, root, mrns=None, date_from=None, date_to=None, last_n=3):
+def patient_history_batch(spark, root, mrns=None, date_from=None, date_to=None, last_n=None):
     """Histories for a table of MRNs (default: every patient)."""
     cat = catalog(spark, root)
     mrns = mrns if mrns is not None else cat.table("patient").select("MRN")
@@ -339,6 +328,13 @@ def all_patient_histories(spark, root) -> DataFrame:
     return HI.all_patient_histories(catalog(spark, root))
 
 
+def patient_timeline(spark, root) -> DataFrame:
+    """Every section and procedure of each patient or guest as rows in one chronological order."""
+    cat = catalog(spark, root)
+    sections = all_sections(spark, root).unionByName(procedure_sections(spark, root))
+    return HI.patient_timeline(sections, _kept(cat), cat.table("registration"))
+
+
 def documents_to_json(spark, root, root_form=True) -> DataFrame:
     """All histories as JSON: per patient under a Visits root (or per visit)."""
     docs = all_patient_histories(spark, root)
@@ -354,8 +350,10 @@ def rows_to_json(spark, root, out_path=None) -> DataFrame:
     """The registration table as JSON lines in an output folder, read back."""
     reg = catalog(spark, root).table("registration")
     out_path = out_path or _out(spark, root, "rows_to_json")
-    J.write_json_lines(J.rows_to_json(reg, key="RegistrationID"), out_path)
-    return spark.read.schema("RegistrationID long, json string").json(out_path)
+    J.write_text_lines(J.rows_to_json(reg), "json", out_path)
+    line = F.col("value")
+    return spark.read.text(out_path).select(
+        F.get_json_object(line, "$.RegistrationID").cast("long").alias("RegistrationID"), line.alias("json"))
 
 
 def registration_with_visits(spark, root, registration_ids=None) -> DataFrame:
@@ -365,8 +363,8 @@ def registration_with_visits(spark, root, registration_ids=None) -> DataFrame:
                                       registration_ids)
 
 
-def extract_visits(spark, root, limit=100, last_visit_id=123) -> DataFrame:
-    """One export page of compact documents (default: 100 visits after id 123)."""
+def extract_visits(spark, root, limit=None, last_visit_id=0) -> DataFrame:
+    """One export page of compact documents (default: all visits)."""
     return X.extract_visits(catalog(spark, root), limit, last_visit_id)
 
 
@@ -395,8 +393,10 @@ def extract_incremental(spark, root, out_path=None, checkpoint=None,
     base = unique_output_path(_out(spark, root, "extract_incremental"), "run")
     out_path = out_path or base + "/out"
     checkpoint = checkpoint or base + "/checkpoint"
-    q = S.extract_incremental(catalog(spark, root), root, out_path, checkpoint,
-                              glob="visit.parquet", max_files_per_trigger=max_files_per_trigger)
+    cat = catalog(spark, root)
+    folder, name = S.table_source(cat)
+    q = S.extract_incremental(cat, folder, out_path, checkpoint, glob=name,
+                              max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     return S.read_incremental_output(spark, out_path)
 

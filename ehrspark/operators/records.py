@@ -106,8 +106,7 @@ def imaging_result_lines(imaging_result: DataFrame,
         hd = hd.join(keys, "ChargeTransactionID", "left_semi")
     items = (hd.select("ChargeTransactionID", F.explode("Details").alias("d"))
              .select("ChargeTransactionID", F.col("d.ItemID").alias("ItemID"),
-                     F.coalesce(F.col("d.TestResult1"), F.lit("")).alias("t"))
-             .filter(F.col("ItemID").isNotNull()))
+                     F.coalesce(F.col("d.TestResult1"), F.lit("")).alias("t")))
     return items.groupBy("ChargeTransactionID", "ItemID").agg(
         F.array_join(F.array_sort(F.collect_list("t")), "; ").alias("result_text"))
 

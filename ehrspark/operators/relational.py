@@ -36,6 +36,8 @@ def filter_live(df: DataFrame, rule: str = "deleted_false", column: str | None =
 def exclude_status(df: DataFrame, column: str, codes: Iterable[str]) -> DataFrame:
     """Drop rows whose status is one of ``codes``; a NULL status is dropped too
     (``NOT IN`` is never true for NULL)."""
+    if isinstance(codes, str):
+        raise TypeError("codes must be a list of codes, not one text")
     codes = [c for c in codes if c is not None]
     cond = F.col(column).isNotNull()
     if codes:

@@ -96,16 +96,11 @@ def extract_visits(catalog: Catalog, limit: int | None = None, last_visit_id: in
     return extract_page(catalog, limit, last_visit_id, codes).documents
 
 
-def documents_json_lines(docs: DataFrame) -> DataFrame:
-    """Each document as one JSON object; NULL fields and NULL sections omitted."""
-    return docs.select(F.to_json(F.struct(*docs.columns), JSON_OPTIONS).alias("value"))
-
-
 def write_documents(docs: DataFrame, path: str) -> None:
     """Write documents as JSON lines, replacing this library's earlier output
     in the folder as a whole (see :mod:`ehrspark.sources.outputs`)."""
     replace_own_folder(docs.sparkSession, path,
-                       lambda mode: docs.write.mode(mode).options(**JSON_OPTIONS).json(path))
+                       lambda target: docs.write.options(**JSON_OPTIONS).json(target))
 
 
 def read_documents(spark, path: str) -> DataFrame:
@@ -123,44 +118,18 @@ def extract_all_visits(catalog: Catalog, out_path: str,
     return read_documents(catalog.spark, out_path)
 
 
-def page_cursors(catalog: Catalog, limit: int = 100) -> list[tuple[int, int]]:
-    """The client paging loop's rounds: ``(after, cursor)`` per page, starting
-    at cursor 0 and carrying the cursor until a page holds no VisitID.
-
-    Each round is one top-k job on the cached VisitID column (a recomputable
-    cache of one narrow column), never on documents.
-    """
-    if isinstance(limit, bool) or int(limit) != limit or limit <= 0:
-        raise ValueError("limit must be a positive integer")
-    ids = catalog.table("visit").select("VisitID").filter(F.col("VisitID") > F.lit(0)).persist()
-    try:
-        rounds, cursor = [], 0
-        while True:
-            nxt = keyset_cursor(ids, cursor, limit)
-            if nxt is None:
-                return rounds
-            rounds.append((cursor, nxt))
-            cursor = nxt
-    finally:
-        ids.unpersist()
-
-
 def extract_paged_loop(catalog: Catalog, limit: int = 100,
                        codes: Codes = DEFAULT_CODES) -> DataFrame:
-    """Union of every page the paging loop visits.
+    """Everything that a client gets who asks for page after page until no id is left.
 
-    The pages are consecutive id ranges ``(after, cursor]``, so their union is
-    the single range ``(0, last cursor]``; documents are built for it in one
-    plan instead of one plan per page.  A page that is empty only after the
-    status drop does not end the loop.
+    Pages follow one another without gaps from cursor 0 on, whatever their
+    ``limit``, and a page that the status drop empties does not end the loop.
+    All pages together are therefore the documents of every id above 0, built
+    in one plan; :func:`extract_page` serves a single page.
     """
-    rounds = page_cursors(catalog, limit)
-    visit = catalog.table("visit")
-    if not rounds:
-        page = visit.filter(F.lit(False))
-    else:
-        page = keyset_range(visit, 0, rounds[-1][1])
-    return extract_documents(catalog, kept_visits(page, codes), codes)
+    if isinstance(limit, bool) or int(limit) != limit or limit <= 0:
+        raise ValueError("limit must be a positive integer")
+    return extract_page(catalog, None, 0, codes).documents
 
 
 def unique_output_path(root: str, name: str) -> str:

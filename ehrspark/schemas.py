@@ -214,3 +214,14 @@ EXPORT_DOCUMENT_SCHEMA = T.StructType([
     T.StructField("is_bpjs", T.IntegerType(), True),
     T.StructField("sections", _section_array(EXPORT_SECTION_FIELDS), True),
 ])
+
+
+def document_schema(profile: str) -> T.StructType:
+    """The fields of a profile's documents."""
+    if profile == "extract":
+        return EXPORT_DOCUMENT_SCHEMA
+    if profile == "v1":
+        return history_document_schema(T.StringType(), with_payer=False)
+    if profile == "v2":
+        return history_document_schema()
+    raise ValueError(f"unknown profile {profile!r}")

@@ -18,8 +18,7 @@ shuffle spreads evenly, and the join on VisitID above it stays free for
 adaptive execution to split the partition of a long hospital stay.
 De-duplicating after the join would put every record of that stay in one
 task.  For small cohorts (``selective``) the cohort is counted once,
-broadcast, and -- when small enough -- pushed into the scans as a VisitID
-filter, so the distinct sees only the patient's rows.
+broadcast, and its range of VisitIDs is pushed into the scans, so the distinct sees only the patient's rows.
 """
 
 from __future__ import annotations
@@ -59,13 +58,11 @@ class SectionContext:
     selective: bool = False
     # Largest cohort (visit count) broadcast into every branch of a selective plan.
     broadcast_limit: int = 100_000
-    # Largest cohort whose VisitIDs are also pushed into every fact scan as a filter.
-    pushdown_limit: int = 10_000
 
     def __post_init__(self):
         self._ids = None
         self._small = False
-        self._id_values: list[int] | None = None
+        self._range: tuple[int | None, int | None] | None = None
 
     @property
     def visit_ids(self) -> DataFrame:
@@ -74,37 +71,32 @@ class SectionContext:
         In a selective plan the cohort is counted once.  When it holds at most
         ``broadcast_limit`` visits it is broadcast to every branch (one
         exchange, reused by all of them), so no fact table is shuffled to
-        meet it.  When it holds at most ``pushdown_limit`` visits its ids are
-        also fetched (a bounded, checked list) and every fact table is
-        filtered with ``VisitID IN (...)``, which Spark pushes into the
-        Parquet scan: on tables clustered by VisitID whole row groups are
-        skipped instead of read.  A larger cohort, or a non-selective plan,
-        leaves the join strategy to Spark's adaptive execution.
+        meet it.  The same job finds the lowest and highest VisitID, and every
+        fact table is filtered to that range, which reaches the Parquet scan:
+        on tables clustered by VisitID whole row groups are skipped.  A larger
+        cohort, or a non-selective plan, leaves the join strategy to Spark's
+        adaptive execution.
         """
         if self._ids is None:
             ids = self.visits.select("VisitID")
             if self.selective:
-                # One job fetches at most pushdown_limit + 1 ids: enough to
-                # know both whether the ids can be pushed down and, when
-                # they can, the cohort size; only a larger cohort is counted.
-                head = ids.limit(self.pushdown_limit + 1).collect()
-                n = len(head) if len(head) <= self.pushdown_limit else ids.count()
+                n, low, high = ids.agg(F.count("*"), F.min("VisitID"), F.max("VisitID")).first()
                 if n <= self.broadcast_limit:
                     ids = F.broadcast(ids)
                     self._small = True
-                if n <= self.pushdown_limit:
-                    self._id_values = sorted({r[0] for r in head if r[0] is not None})
+                self._range = (low, high)
             self._ids = ids
         return self._ids
 
     def scan_filter(self, df: DataFrame, key: str = "VisitID") -> DataFrame:
-        """Add the pushed-down cohort filter when the cohort is small enough."""
+        """Rows within the cohort's range of ids, a filter that reaches the scan."""
         _ = self.visit_ids
-        if self._id_values is None:
+        if self._range is None:
             return df
-        if not self._id_values:
+        low, high = self._range
+        if low is None:
             return df.filter(F.lit(False))
-        return df.filter(F.col(key).isin(self._id_values))
+        return df.filter(F.col(key).between(low, high))
 
     def bounded(self, df: DataFrame) -> DataFrame:
         """Broadcast ``df`` -- a subset of the cohort -- when the cohort was
@@ -136,12 +128,8 @@ class SectionContext:
         return restrict(df.dropDuplicates([record_id]), self.visit_ids, key)
 
     def in_cohort(self, df: DataFrame, key: str = "VisitID") -> DataFrame:
-        """Rows of the cohort's visits: the pushed-down ``IN`` filter alone when
-        the ids were fetched (it is exact), else a semi join."""
-        ids = self.visit_ids
-        if self._id_values is not None:
-            return self.scan_filter(df, key)
-        return restrict(df, ids, key)
+        """Rows of the cohort's visits: a range filter for the scan, then an exact semi join."""
+        return restrict(self.scan_filter(df, key), self.visit_ids, key)
 
     @property
     def time_type(self) -> str:

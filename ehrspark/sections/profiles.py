@@ -1,10 +1,12 @@
 """Profiles: which section builders run and how their rows are formatted.
 
 * ``v2`` -- the revision history profile (the default);
-* ``v1`` -- the first history profile: complaint fallback and follow-ups,
-  no allergies, record times kept as text, the final diagnosis appended;
+* ``v1`` -- the first history profile: complaint fallback, no allergies, record times kept as text, the final diagnosis appended;
 * ``extract`` -- compact export documents: short laboratory and medication
   texts and a second, condition-only discharge section.
+
+Procedures and follow-up appointments have builders of their own and are in no
+document unless ``Profile.plus`` adds them.
 """
 
 from __future__ import annotations
@@ -51,7 +53,7 @@ class Profile:
 OBSERVATION_PARTS = ("review_of_system", "vital_sign")
 V2_BUILDERS = (
     "chief_complaint", "observations", "diagnosis", "laboratory",
-    "imaging", "medication", "notes", "procedure", "discharge", "allergy", "surgery",
+    "imaging", "medication", "notes", "discharge", "allergy", "surgery",
     "radiotherapy", "hemodialysis", "nutrition",
 )
 
@@ -60,7 +62,7 @@ V2 = Profile("v2", V2_BUILDERS)
 V1 = Profile(
     "v1",
     ("chief_complaint", "complaint_fallback", "observations", "diagnosis",
-     "laboratory", "imaging", "medication", "notes", "procedure", "discharge", "follow_up"),
+     "laboratory", "imaging", "medication", "notes", "discharge"),
     time_as_text=True, abnormal_outside_lab=None, diagnosis_v1=True,
     repair_procedure_time=False)
 

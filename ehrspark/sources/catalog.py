@@ -85,8 +85,9 @@ class Catalog:
             if path is not None:
                 try:
                     schema = self.spark.read.format(self.fmt).load(path).schema
-                except AnalysisException:
-                    schema = None
+                except AnalysisException as error:
+                    if error.getCondition() != "PATH_NOT_FOUND":
+                        raise
             self._stored[name] = schema
         return self._stored[name]
 

@@ -4,7 +4,7 @@ The visit table is read as a stream with its declared schema; the other
 tables are read as they stand when a micro-batch runs.  Each micro-batch
 builds the export documents of its kept visits (a small cohort, so detail
 tables are restricted to it before aggregation) and writes them to
-``<out>/batch_id=<n>`` with overwrite, so a replayed batch replaces its own
+``<out>/batch_id=<n>`` as a whole, so a replayed batch replaces its own
 output and the sink is idempotent.  The file source records processed files
 in the checkpoint: a restart on the same checkpoint reads only new files, so
 no visit is missed or exported twice.  Records charted after a visit's
@@ -37,14 +37,28 @@ def visit_stream(spark: SparkSession, folder: str, glob: str | None = None,
     return reader.load(folder)
 
 
+def table_source(catalog: Catalog, name: str = "visit") -> tuple[str, str | None]:
+    """The folder to stream a table from, and the file name to look for there:
+    a table stored as a folder is that folder, a single file lies in its parent."""
+    path = catalog.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(catalog.path(name))
+    fs = path.getFileSystem(catalog.spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return path.toString(), None
+    return path.getParent().toString(), path.getName()
+
+
 def export_batch(catalog: Catalog, batch: DataFrame, batch_id: int, out_path: str,
                  codes: Codes = DEFAULT_CODES) -> None:
     """Export the kept visits of one micro-batch to its own folder; the other
     tables are read as they stand when the batch runs."""
+    batch = batch.persist()  # every section looks its visits up here
     docs = extract_documents(catalog.fresh(), kept_visits(batch, codes), codes, selective=True)
     path = f"{out_path.rstrip('/')}/batch_id={int(batch_id)}"
-    replace_own_folder(docs.sparkSession, path,
-                       lambda mode: docs.write.mode(mode).options(**JSON_OPTIONS).json(path))
+    try:
+        replace_own_folder(docs.sparkSession, path,
+                           lambda target: docs.write.options(**JSON_OPTIONS).json(target))
+    finally:
+        batch.unpersist()
 
 
 def extract_incremental(catalog: Catalog, folder: str, out_path: str, checkpoint: str,

@@ -27,7 +27,9 @@ def plan_text(df, mode: str = "formatted") -> str:
                                   "patient_history_batch", "patient_history_lists",
                                   "documents_to_json", "section_clock_times"])
 def test_no_python_or_cartesian_operators(spark, small, name):
-    text = plan_text(getattr(jobs, name)(spark, small))
+    one = {"mrn": jobs.busiest_patient(jobs.catalog(spark, small))}
+    text = plan_text(getattr(jobs, name)(spark, small, **(one if name.startswith("patient_history") and name[15:] in (
+        "", "_v1") else {})))
     for bad in FORBIDDEN:
         assert bad not in text, f"{name} plans {bad}"
 
@@ -62,7 +64,7 @@ def test_small_cohort_ids_reach_the_fact_scans(spark, small):
     lines = text.splitlines()
     pushed = [lines[i + 1] for i, line in enumerate(lines[:-1])
               if line.startswith("Location") and "visit_note" in line]
-    assert pushed and all("In(VisitID" in line for line in pushed)
+    assert pushed and all("GreaterThanOrEqual(VisitID" in line for line in pushed)
 
 
 def test_whole_hospital_sections_deduplicate_before_the_cohort_join(spark, small):
