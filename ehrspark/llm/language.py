@@ -8,7 +8,8 @@ two places, or ``TOP`` where the language's profile lacks it.
 
 from __future__ import annotations
 
-import re
+import functools
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,48 +17,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ehrspark.llm.words import Words, code_words, slices, spread
+from ehrspark.llm.words import slices
 
-#: N-grams of a profile, and characters of the longest one.
-TOP, LONGEST = 400, 3
-#: Words whose n-grams a task remembers; it starts afresh beyond that, which changes no result.
-REMEMBERED = 300_000
+#: N-grams of a profile.
+TOP = 400
 UNKNOWN = "und"
+#: An n-gram of up to three characters is one integer, 21 bits a character from the left, so
+#: that integers sort as the n-grams do.
+BITS = 21
+EDGE = ord("_")
 
-_LETTERS = re.compile(r"[^\W\d_]+")
 
+@functools.cache
+def _letters() -> np.ndarray:
+    """For every code point, whether it is a letter."""
+    return np.fromiter((chr(c).isalpha() for c in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
 
-def ngrams(word: str) -> list[str]:
-    """N-grams of the letters in ``word``, in lower case, with ``_`` at both ends of each run."""
-    found = []
-    for run in _LETTERS.findall(word.lower()):
-        padded = f"_{run}_"
-        found += [padded[i:i + n] for n in range(1, LONGEST + 1) for i in range(len(padded) - n + 1)]
-    return [g for g in found if g != "_"]
 
+def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of one to three characters in ``text``, in order, and how often each occurs.
 
-class Ngrams:
-    """Numbers the n-grams that a task meets."""
-
-    def __init__(self) -> None:
-        self.names: dict[str, int] = {}
-        self._words: dict[str, bytes] = {}
-
-    def of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The number of every n-gram of every word, and how many each word has."""
-        if len(self._words) > REMEMBERED:
-            self._words.clear()
-            self.names.clear()
-        held = []
-        for word in words.vocabulary.to_pylist():
-            if (found := self._words.get(word)) is None:
-                found = np.array([self.names.setdefault(g, len(self.names)) for g in ngrams(word)], np.int32).tobytes()
-                self._words[word] = found
-            held.append(found)
-        return spread(held, np.int32, words.codes)
-
-
-def learn(labelled: DataFrame) -> dict[str, list[str]]:
+    They come from the runs of letters, in lower case, with ``_`` at both ends of each run.
+    """
+    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    is_letter = _letters()[codes]
+    codes = np.where(is_letter, codes, EDGE).astype(np.int64)
+    at = np.flatnonzero(is_letter)
+    before, letter, after = codes[at - 1], codes[at] << BITS, codes[at + 1]
+    opening = at[before == EDGE]
+    return np.unique(np.concatenate([
+        letter << BITS,
+        (letter << BITS) + (after << BITS),
+        (EDGE << 2 * BITS) + (codes[opening] << BITS),
+        (before << 2 * BITS) + letter + after]), return_counts=True)
+
+
+def spelled(ngram: int) -> str:
+    """The characters of an n-gram."""
+    codes = (ngram >> shift & (1 << BITS) - 1 for shift in (2 * BITS, BITS, 0))
+    return "".join(chr(c) for c in codes if c)
+
+
+def learn(labelled: DataFrame) -> dict[str, list[int]]:
     """The profile of every language in ``lang``, from all rows that have a ``lang`` and a ``text``.
 
     Equally frequent n-grams stand in code point order.  The result holds at
@@ -65,59 +66,27 @@ def learn(labelled: DataFrame) -> dict[str, list[str]]:
     """
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Ngrams()
         for part in slices(batches):
-            words = code_words(part.column("text"))
-            coded = part.column("lang").dictionary_encode()
-            found, each = known.of(words)
-            langs = np.repeat(coded.indices.to_numpy()[words.text_of], each)
-            size = max(len(known.names), 1)
-            totals = np.bincount(langs.astype(np.int64) * size + found, minlength=1)
-            held = np.flatnonzero(totals)
-            names = pa.array(list(known.names), pa.string())
-            yield pa.RecordBatch.from_arrays([coded.dictionary.take(pa.array(held // size)),
-                                              names.take(pa.array(held % size)), pa.array(totals[held], pa.int64())],
-                                             ["lang", "ngram", "n"])
+            texts: dict[str, list[str]] = {}
+            for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist(), strict=True):
+                texts.setdefault(lang, []).append(text)
+            for lang, held in texts.items():
+                found, n = ngrams(" ".join(held))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(n)], ["lang", "ngram", "n"])
 
     rows = (labelled.where("lang is not null and text is not null")
             .select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")))
-    totals = rows.mapInArrow(counts, "lang string, ngram string, n long").groupBy("lang", "ngram").agg(
+    totals = rows.mapInArrow(counts, "lang string, ngram long, n long").groupBy("lang", "ngram").agg(
         F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "ngram"))
-    profiles: dict[str, list[str]] = {}
+    profiles: dict[str, list[int]] = {}
     for row in totals.withColumn("place", place).where(F.col("place") <= TOP).orderBy("lang", "place").collect():
         profiles.setdefault(row["lang"], []).append(row["ngram"])
     return profiles
 
 
-def _judge(words: Words, known: Ngrams, langs: list[str], table: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For each text the index of its language, or -1, and the score."""
-    n = len(words.offsets) - 1
-    found, each = known.of(words)
-    size = max(len(known.names), 1)
-    keys = np.sort(np.repeat(words.text_of, each) * size + found)
-    first = np.flatnonzero(np.diff(keys, prepend=-1))
-    counts = np.diff(first, append=len(keys))
-    text, gram = keys[first] // size, keys[first] % size
-
-    names = list(known.names)
-    place = np.empty(len(names), np.int64)  # of each n-gram in code point order
-    place[np.array(sorted(range(len(names)), key=names.__getitem__), np.int64)] = np.arange(len(names))
-    order = np.lexsort((place[gram], -counts, text))
-    text, gram = text[order], gram[order]
-    rank = np.arange(len(text)) - np.searchsorted(text, text)
-    text, gram, rank = text[rank < TOP], gram[rank < TOP], rank[rank < TOP]
-
-    missing = np.full(len(langs), -1)
-    places = np.array([table.get(g, missing) for g in names]).reshape(len(names), len(langs))[gram]
-    apart = np.where(places < 0, TOP, np.abs(places - rank[:, None]))
-    sums = np.stack([np.bincount(text, apart[:, k], n) for k in range(len(langs))], axis=1)
-    held = np.bincount(text, minlength=n)
-    best = np.where(held > 0, sums.argmin(axis=1), -1)
-    return best, np.where(held > 0, 1 - sums.min(axis=1) / np.maximum(held * TOP, 1), 0.0)
-
-
-def predict(docs: DataFrame, profiles: dict[str, list[str]]) -> DataFrame:
+def predict(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for each row of ``docs``, from ``text`` alone.
 
     ``score`` is 1 for a text whose n-grams stand exactly as in the language's
@@ -126,21 +95,29 @@ def predict(docs: DataFrame, profiles: dict[str, list[str]]) -> DataFrame:
     empty.  The language first in code point order wins a tie.
     """
     langs = sorted(profiles)
-    table: dict[str, np.ndarray] = {}
+    known = np.unique(np.array([g for p in profiles.values() for g in p], np.int64))
+    places = np.full((len(known) + 1, len(langs)), -1)  # the last row is for n-grams that no profile has
     for k, lang in enumerate(langs):
-        for place, gram in enumerate(profiles[lang]):
-            table.setdefault(gram, np.full(len(langs), -1))[k] = place
+        places[np.searchsorted(known, profiles[lang]), k] = np.arange(len(profiles[lang]))
+
+    def judge(text: str | None) -> tuple[str, float]:
+        found, n = ngrams(text or "")
+        if not len(found) or not len(known):
+            return UNKNOWN, 0.0
+        top = found[np.argsort(-n, kind="stable")[:TOP]]
+        row = np.searchsorted(known, top)
+        row[known[np.minimum(row, len(known) - 1)] != top] = len(known)
+        there = places[row]
+        apart = np.where(there < 0, TOP, np.abs(there - np.arange(len(top))[:, None])).sum(axis=0)
+        best = int(apart.argmin())
+        return langs[best], 1 - float(apart[best]) / (len(top) * TOP)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Ngrams()
-        names = np.array([*langs, UNKNOWN], object)
         for part in slices(batches):
-            if langs:
-                best, score = _judge(code_words(part.column("text")), known, langs, table)
-            else:
-                best, score = np.full(part.num_rows, -1), np.zeros(part.num_rows)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names[best], pa.string()),
-                                              pa.array(score)], ["doc_id", "lang_pred", "score"])
+            found = [judge(text) for text in part.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array([f[0] for f in found], pa.string()),
+                 pa.array([f[1] for f in found], pa.float64())], ["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.col("text").cast("string").alias("text")).mapInArrow(
