@@ -117,7 +117,7 @@ def _compare(index: Index, least: float, block: pa.Table) -> pa.Table:
     own, unit = block.column("own").to_numpy(), _unit(block.column("embedding").combine_chunks())
     seekers, members = np.flatnonzero(seeking), np.flatnonzero(~seeking)
     codes = np.frombuffer(b"".join(block.column("codes").filter(pa.array(~seeking)).to_pylist()), np.uint8)
-    codes = codes.reshape(len(members), -1)
+    codes = codes.reshape(len(members), len(index.words))
     reach = np.sqrt(2 - 2 * least) + block.column("error").to_numpy()[members] + 1e-6
     left, right = [], []
     for at in range(0, len(seekers) if len(members) else 0, 256):

@@ -212,6 +212,15 @@ def test_neighbours_of_vectors(spark):
     assert found[300 + 60].component_id == 0 and len(found) == len(made)
 
 
+def test_vectors_search_a_list_without_members(spark):
+    centres = np.array([[1.0, 0.0], [np.cos(0.2), np.sin(0.2)]])
+    index = embeddings.Index(centres, [np.zeros((1, 1))] * 2)
+    table = spark.createDataFrame([(0, 1, [1.0, 0.0]), (1, 1, [1.0, 0.01])],
+                                  "node long, copies long, embedding array<double>")
+    assert {r.near[0] for r in embeddings.placed(table, index).collect()} == {1}
+    assert {(r.node, r.links) for r in embeddings.links(table, index, 0.95).collect()} == {(0, 1), (1, 1)}
+
+
 def test_only_whole_conversations_stay(spark):
     # Made-up chat turns for the test.
     turns = [(c, t, "user" if t % 2 == 0 else "assistant", x) for c, text in {
