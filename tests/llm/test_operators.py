@@ -218,7 +218,8 @@ def test_vectors_search_a_list_without_members(spark):
     table = spark.createDataFrame([(0, 1, [1.0, 0.0]), (1, 1, [1.0, 0.01])],
                                   "node long, copies long, embedding array<double>")
     assert {r.near[0] for r in embeddings.placed(table, index).collect()} == {1}
-    assert {(r.node, r.links) for r in embeddings.links(table, index, 0.95).collect()} == {(0, 1), (1, 1)}
+    found = embeddings.links(table, index, 0.95).groupBy("node").agg(F.sum("links").alias("links"))
+    assert {(r.node, r.links) for r in found.collect()} == {(0, 1), (1, 1)}
 
 
 def test_only_whole_conversations_stay(spark):
