@@ -86,7 +86,10 @@ def slots(quotas: DataFrame, block: int, seed: int) -> DataFrame:
         .groupBy("queue", F.pmod(F.xxhash64(F.lit(seed), "queue", "draw"), F.col("shards")).alias("shard"))
         .agg(F.count("*").alias("drawn")))
     before = Window.partitionBy("queue").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    # A few bytes stand for all slots of a queue, so the number of tasks is given: going by size, one would do.
+    tasks = int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = (draws.withColumn("first", F.coalesce(F.sum("drawn").over(before), F.lit(0)))
+                .repartition(tasks, "queue", "shard")
                 .select("queue", "shard", F.explode(F.expr("sequence(first, first + drawn - 1)")).alias("slot")))
     whole = F.floor(F.col("source_size") / block)
     place = F.col("slot") % per_pass
