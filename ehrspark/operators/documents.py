@@ -83,28 +83,28 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: Low bits of an increasing id that count the rows of a partition; the partition is above them.
+PLACE_BITS = 33
+
+
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number rows 1, 2, ... in a total ``order`` without a single-partition window.
 
-    Rows are range-partitioned on the order keys and the result is
-    checkpointed (so partition membership is fixed even if tasks rerun); the
-    per-partition counts -- one row per partition, a size bound that does not
-    grow with the data -- give each partition its offset, and a window
-    partitioned by the partition id numbers rows inside it.
+    Rows are range-partitioned and sorted on the order keys.  Their increasing
+    ids then hold the partition and the row's place in it; a checkpoint fixes
+    both even if tasks rerun.  The per-partition counts -- one row per
+    partition, a size bound that does not grow with the data -- give each
+    partition its offset.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order) \
-        .withColumn("_part", F.spark_partition_id())
-    ranged = _checkpointed(ranged)
+        .withColumn("_id", F.monotonically_increasing_id())
+    ranged = _checkpointed(ranged).withColumn("_part", F.shiftright("_id", PLACE_BITS))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_off"))
-    offsets = F.broadcast(offsets.select("_part", F.coalesce("_off", F.lit(0)).alias("_off")))
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    out = ranged.withColumn("_local", local).join(offsets, "_part")
-    return out.withColumn(name, (F.col("_off") + F.col("_local")).cast("long")) \
-        .drop("_part", "_local", "_off")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = F.broadcast(counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
+    place = F.col("_id").bitwiseAND((1 << PLACE_BITS) - 1)
+    return ranged.join(offsets, "_part").withColumn(name, F.col("_off") + place + 1) \
+        .drop("_id", "_part", "_off")
 
 
 def order_documents(visits: DataFrame, profile: str = "history") -> DataFrame:
