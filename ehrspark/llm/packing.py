@@ -1,12 +1,12 @@
 """Documents packed into token sequences that hold every source in proportion.
 
-Each source is a queue of documents.  In every round each queue earns its
-quantum of tokens and serves the documents that its earnings cover; what it
-cannot spend yet it keeps for later rounds.  After r rounds a queue has earned
-r times its quantum, so a document's round follows from its place in the queue
-alone: no round waits for another one, and no partition loses a deficit.  The
-rounds one after another form a single stream, which is cut into sequences;
-only the last one can be short.
+Each source is a queue of documents, and a round is as long as a sequence.  In
+every round each queue earns its share of the tokens and serves just as many,
+cutting documents where the share ends; the fraction of a token that is left
+over counts in later rounds.  After r rounds a queue has served r times its
+share, rounded, so the rounds of a document follow from its place in the queue
+alone: no round waits for another one.  The rounds one after another form a
+single stream, which is cut into sequences; only the last one can be short.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ from ehrspark.llm.tokens import ID, TEXT_BYTES, encoder
 from ehrspark.llm.words import slices
 
 SEQUENCE = 2048
-#: Tokens of a round, on average.
-ROUND_TOKENS = 64 * SEQUENCE
 #: Rounds whose lengths one task sums up.
 ROUND_GROUP = 10_000
 
@@ -50,8 +48,28 @@ def encoded(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
+def shares(served: DataFrame) -> DataFrame:
+    """``served`` cut where rounds end: ``row``, ``queue``, ``round``, ``begin`` and ``length``.
+
+    ``begin`` counts from the start of the queue.  The step of a queue that
+    earns a token or more is a round.  Of one that earns less it is a token, as
+    most rounds take none.
+    """
+    stop = "(start + doc_tokens)"
+    steps = served.withColumn("step", F.explode(F.expr(
+        f"if(quantum < 1, sequence(start, {stop} - 1), sequence("
+        f"greatest(0L, cast(floor(start / quantum) as long) - 1), cast(floor({stop} / quantum) as long) + 1))")))
+    return steps.select(
+        "row", "queue",
+        F.expr("if(quantum < 1, cast(floor((step + 0.5) / quantum) as long), step)").alias("round"),
+        F.expr("if(quantum < 1, step, greatest(start, cast(floor(step * quantum + 0.5) as long)))").alias("begin"),
+        F.expr(f"if(quantum < 1, step + 1, least({stop}, cast(floor((step + 1) * quantum + 0.5) as long)))"
+               ).alias("end")).where("begin < end").select(
+        "row", "queue", "round", "begin", (F.col("end") - F.col("begin")).alias("length"))
+
+
 def positions(rows: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
-    """``row`` and its ``position``, the number of tokens before it in the whole stream."""
+    """``row`` and its ``parts``, in order: each one's ``length`` and ``position`` in the whole stream."""
     queues = rows.groupBy("queue").agg(F.sum("doc_tokens").alias("held"))
     if weights is None:
         queues = queues.withColumn("weight", F.col("held").cast("double"))
@@ -60,25 +78,57 @@ def positions(rows: DataFrame, weights: Mapping[str | None, float] | None = None
         queues = queues.join(rows.sparkSession.createDataFrame(given, "queue string, weight double"), "queue", "left")
         queues = queues.withColumn("weight", F.coalesce("weight", F.lit(1.0)))
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy(F.lit(0)))
-    quanta = queues.select("queue", (share * ROUND_TOKENS).alias("quantum"))
-    served = stored(laid_out(rows, "doc_tokens", ["doc_id", "row"]).join(quanta, "queue").select(
-        "row", "queue", "start", "doc_tokens",
-        F.floor((F.col("start") + F.col("doc_tokens") - 1) / F.col("quantum")).alias("round")), "rounds")
+    quanta = queues.select("queue", (share * SEQUENCE).alias("quantum"))
+    served = stored(shares(laid_out(rows, "doc_tokens", ["doc_id", "row"]).join(quanta, "queue")), "rounds")
 
     def before(window: Window) -> Window:
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
-    lengths = served.groupBy("round").agg(F.sum("doc_tokens").alias("length")).withColumn(
+    lengths = served.groupBy("round").agg(F.sum("length").alias("length")).withColumn(
         "group", F.floor(F.col("round") / ROUND_GROUP))
     groups = lengths.groupBy("group").agg(F.sum("length").alias("length")).select(
         "group", F.coalesce(F.sum("length").over(before(Window.orderBy("group"))), F.lit(0)).alias("group_base"))
     bases = lengths.withColumn("base", F.coalesce(
         F.sum("length").over(before(Window.partitionBy("group").orderBy("round"))), F.lit(0))).join(
         groups, "group").select("round", (F.col("base") + F.col("group_base")).alias("base"))
-    inside = F.coalesce(F.sum("doc_tokens").over(
-        before(Window.partitionBy("round").orderBy("queue", "start"))), F.lit(0))
-    return served.withColumn("inside", inside).join(bases, "round").select(
-        "row", (F.col("base") + F.col("inside")).alias("position"))
+    inside = F.coalesce(F.sum("length").over(
+        before(Window.partitionBy("round").orderBy("queue", "begin"))), F.lit(0))
+    placed = served.withColumn("inside", inside).join(bases, "round")
+    # Later parts of a row have later positions.
+    return placed.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
+        (F.col("base") + F.col("inside")).alias("position"), "length"))).alias("parts"))
+
+
+def cut(part: pa.RecordBatch) -> pa.RecordBatch:
+    """The pieces of all documents of ``part``, none of which spans two sequences.
+
+    Parts that follow one another in the stream are joined first.  The pieces
+    hold all ids in their order, so only the offsets into them are new.
+    """
+    parts, data = part.column("parts"), part.column("data").cast(pa.binary())
+    row = np.repeat(np.arange(len(parts)), np.diff(parts.offsets.to_numpy()))
+    position, length = (parts.flatten().field(f).to_numpy() for f in ("position", "length"))
+    follows = (row[1:] == row[:-1]) & (position[1:] == position[:-1] + length[:-1])
+    heads = np.flatnonzero(np.concatenate([[True], ~follows]))
+    row, position, stop = row[heads], position[heads], position[heads] + np.add.reduceat(length, heads)
+
+    first = position // SEQUENCE
+    spanned = (stop - 1) // SEQUENCE - first + 1
+    of = np.repeat(np.arange(len(heads)), spanned)
+    sequence = first[of] + np.arange(len(of)) - (np.cumsum(spanned) - spanned)[of]
+    begin = np.maximum(position[of], sequence * SEQUENCE)
+    size = np.minimum(stop[of], (sequence + 1) * SEQUENCE) - begin
+    row, ends = row[of], np.cumsum(size)
+
+    _, offsets, held = data.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[data.offset:data.offset + len(data) + 1]
+    tokens = (offsets - offsets[0]) // ID.itemsize
+    cuts = (offsets[0] + np.concatenate([[0], ends]) * ID.itemsize).astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [part.column("doc_id").take(pa.array(row)), *(pa.array(x.astype(np.int64)) for x in (
+            ends - size - tokens[row], size, np.diff(tokens)[row], sequence, begin - sequence * SEQUENCE)),
+         pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(cuts), held])],
+        ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end: int = 1,
@@ -86,7 +136,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = 1,
     """All ids of ``docs`` in sequences of ``SEQUENCE`` ids, one row for each piece of a document.
 
     ``end`` follows every document; null and empty texts have no other id.
-    ``weights`` gives the proportions of the sources in a round; by default
+    ``weights`` gives the proportions of the sources in a sequence; by default
     they are the sources' own, so that all queues end together.  A piece has
     its document's ``doc_id`` and ``doc_tokens``, its ``start`` there, its
     ``length``, ``sequence_id`` and ``offset`` there, and its ``ids``, binary,
@@ -94,25 +144,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = 1,
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(iter([batch]), "data"):
-                found = {name: [] for name in names}
-                for doc_id, position, data in zip(*(part.column(c).to_pylist() for c in (
-                        "doc_id", "position", "data")), strict=True):
-                    size = len(data) // ID.itemsize
-                    first, last = position // SEQUENCE, (position + size - 1) // SEQUENCE
-                    cuts = [0, *((s * SEQUENCE - position) for s in range(first + 1, last + 1)), size]
-                    for sequence, a, b in zip(range(first, last + 1), cuts[:-1], cuts[1:], strict=True):
-                        for name, value in zip(names, (doc_id, a, b - a, size, sequence,
-                                                       position + a - sequence * SEQUENCE,
-                                                       data[a * ID.itemsize:b * ID.itemsize]),
-                                               strict=True):
-                            found[name].append(value)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[n], pa.binary() if n == "ids" else pa.int64()) for n in names], names)
-
-    names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
+        return map(cut, slices(batches, "data"))
+
     rows = encoded(docs, tokenizer, end)
     placed = rows.join(positions(rows.select("row", "doc_id", "queue", "doc_tokens"), weights), "row")
-    return placed.select("doc_id", "position", "data").mapInArrow(
+    return placed.select("doc_id", "parts", "data").mapInArrow(
         pieces, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")

@@ -182,6 +182,32 @@ def test_packing_places_every_id_once(docs, empty):
     assert packing.pack_documents(empty, vocabulary).count() == 0
 
 
+def test_every_sequence_holds_the_sources_in_proportion(spark):
+    # Made-up texts; the last source has less than a token for each sequence.
+    pick = random.Random(8)
+    made = [(i, " ".join(pick.choices(["cat", "dog", "house", "tree"], k=pick.randint(1, 900))), f"s{i % 20:02}")
+            for i in range(200)] + [(200, "cat dog", "s99")]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string").repartition(3)
+    vocabulary, source = tokenizer_file("word_bpe_49k.json"), {i: s for i, _, s in made}
+
+    def counts(**options):
+        found = {}
+        for p in packing.pack_documents(docs, vocabulary, **options).collect():
+            held = found.setdefault(p.sequence_id, dict.fromkeys(source.values(), 0))
+            held[source[p.doc_id]] += p.length
+        return [found[s] for s in sorted(found)]
+
+    packed = counts()
+    total = {s: sum(held[s] for held in packed) for s in packed[0]}
+    assert len(packed) > 20 and 0 < total["s99"] < len(packed)
+    for held in packed:
+        size = sum(held.values())
+        assert all(abs(held[s] - size * total[s] / sum(total.values())) <= 6 for s in total)
+    weighted = counts(weights={s: 3.0 if s == "s01" else 1.0 for s in total if s != "s99"} | {"s99": 0.001})
+    assert all(abs(weighted[0][s] - 2048 * (3 if s == "s01" else 1) / 22) <= 6 for s in total if s != "s99")
+    assert {s: sum(held[s] for held in weighted) for s in total} == total
+
+
 def test_languages(spark, empty):
     texts = {"en": "the cat and the dog went to the house", "fr": "le chat et le chien sont dans la maison"}
     labelled = spark.createDataFrame([(lang, text) for lang, text in texts.items()] + [(None, "x"), ("de", None)],
