@@ -48,8 +48,9 @@ def ssn_valid(text: str) -> bool:
 class Kind(NamedTuple):
     """``hint`` is a character that every match holds, to pass over texts without it.
 
-    ``unless`` names a kind whose spans already cover what this one finds: a
-    match that overlaps one of them says nothing new.
+    ``unless`` names kinds whose spans already cover what this one finds: a
+    match that overlaps one of them says nothing new.  ``within`` tells that a
+    match which the check refuses can hold the start of a right one.
     """
 
     name: str
@@ -58,7 +59,8 @@ class Kind(NamedTuple):
     score: float
     context: re.Pattern | None = None
     hint: str = ""
-    unless: str = ""
+    unless: tuple[str, ...] = ()
+    within: bool = False
 
 
 #: In the order in which spans with one start are listed.  ``card`` and ``phone`` run on over
@@ -79,31 +81,42 @@ KINDS = (
          re.compile(r"\b(?:ssn|social security|tax id)\b", re.IGNORECASE), "-"),
     Kind("local_phone", re.compile(r"(?<![0-9+])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])"),
          lambda m: True, 0.3, re.compile(r"\b(?:phone|tel|telephone|call|mobile|fax)\b", re.IGNORECASE)),
-    Kind("card_number", re.compile(r"(?<![0-9])[0-9]{14,19}(?![0-9])"), luhn, 0.8, unless="card"),
+    Kind("card_number",
+         re.compile(r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3}|[0-9]{4}[\x20-][0-9]{6}[\x20-][0-9]{5})"
+                    r"(?![0-9])"),
+         lambda m: luhn(digits(m)), 0.8, unless=("card", "iban"), within=True),
     Kind("phone_number",
          re.compile(r"\+[0-9]{1,3}[\x20.-]?\(?[0-9]{2,4}\)?[\x20.-]?[0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9])"),
-         lambda m: 10 <= len(digits(m)) <= 15, 0.7, hint="+", unless="phone"),
+         lambda m: 10 <= len(digits(m)) <= 15, 0.7, hint="+", unless=("phone",)),
 )
 _DIGIT = re.compile("[0-9]")
 
 
+def confirmed(kind: Kind, text: str) -> Iterator[re.Match]:
+    """The matches of ``kind`` that its check accepts, from left to right."""
+    match = kind.pattern.search(text)
+    while match:
+        accepted = kind.confirm(match[0])
+        if accepted:
+            yield match
+        match = kind.pattern.search(text, match.start() + 1 if kind.within and not accepted else match.end())
+
+
 def find_spans(text: str) -> list[tuple[str, int, int, float, str]]:
     """Confirmed spans as (kind, start, end, score, value), by start and then kind.
 
     Positions count code points and ``end`` is exclusive.  Matches of one kind
     never overlap; a match that its check refuses is dropped, and the search
-    goes on behind it.
+    goes on behind it, or within it for ``card_number``.
     """
     found = []
     numbered = _DIGIT.search(text) is not None
     for order, kind in enumerate(KINDS):
         if kind.hint not in text or not numbered and kind.name != "email":
             continue
-        for match in kind.pattern.finditer(text):
-            if not kind.confirm(match[0]):
-                continue
+        for match in confirmed(kind, text):
             start, end, score = match.start(), match.end(), kind.score
-            if any(s[0] == kind.unless and s[1] < end and start < s[2] for _, _, s in found):
+            if any(s[0] in kind.unless and s[1] < end and start < s[2] for _, _, s in found):
                 continue
             if kind.context and (kind.context.search(text, max(start - CONTEXT_CHARS, 0), start)
                                  or kind.context.search(text, end, end + CONTEXT_CHARS)):

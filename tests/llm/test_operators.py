@@ -124,6 +124,19 @@ def test_personal_data():
     assert not personal_data.find_spans("")
 
 
+@pytest.mark.parametrize("text, card", [
+    ("4111 1111 1111 1111 12/27", "4111 1111 1111 1111"),
+    ("4111-1111-1111-1111 12/27", "4111-1111-1111-1111"),
+    ("3782 822463 10005 12/27", "3782 822463 10005"),
+    ("in 2024 4111 1111 1111 1111", "4111 1111 1111 1111"),
+])
+def test_grouped_cards_are_found_beside_other_digits(text, card):
+    # Card numbers made up for tests; they belong to nobody.
+    spans = personal_data.find_spans(text)
+    assert [(s[0], s[4]) for s in spans] == [("card_number", card)]
+    assert personal_data.redact(text, spans) == text.replace(card, "<CARD_NUMBER>")
+
+
 def test_mix_meets_its_targets(docs, empty):
     found = mixing.mix(docs, block=16).collect()
     assert len(found) == len(rows())
