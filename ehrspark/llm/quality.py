@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ehrspark.llm.storage import numbered
 from ehrspark.llm.words import (
     code_words, covered, mixed, slices, sums, whole_windows, window_hashes)
 
@@ -148,11 +149,11 @@ def ablation(ledger: DataFrame, policy: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, policy: str = "v1") -> DataFrame:
-    """The rows of ``docs`` whose document breaks no rule of ``policy``, all columns as they were.
+    """The rows of ``docs`` whose text breaks no rule of ``policy``, all columns as they were.
 
-    Rows that share a ``doc_id`` stay or go together: one bad text rejects
-    them all.  Rows without a ``doc_id`` go.
+    Every row is judged by its own text, whatever its ``doc_id``.
     """
-    good = (evaluate(docs).groupBy("doc_id").agg(F.bit_or("failed").alias("failed"))
-            .where(passes(policy)).select("doc_id"))
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    good = evaluate(rows.select(F.col("row_key").alias("doc_id"), "text")).where(passes(policy)).select(
+        F.col("doc_id").alias("row_key"))
+    return rows.join(good, "row_key", "left_semi").select(docs.columns)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ehrspark.llm.components import connected
-from ehrspark.llm.storage import stored
+from ehrspark.llm.storage import numbered, stored
 from ehrspark.llm.words import slices
 
 BITS = 64
@@ -125,10 +125,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
 
 
 def keep_first(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest ``doc_id``.
+    """One row of each group of near duplicates, one with the smallest ``doc_id``.
 
-    Columns stay as they were.  Rows that share the kept ``doc_id`` all stay;
-    rows without a ``doc_id`` go.
+    Columns stay as they were.  A row without a ``doc_id`` stays only if no
+    row of its group has one.
     """
-    kept = near_duplicates(docs, shingle, radius).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), shingle, radius).select(
+        F.col("doc_id").alias("row_key"), "component_id")
+    kept = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")).select("first.row_key")
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)

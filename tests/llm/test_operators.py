@@ -111,6 +111,16 @@ def test_quality_ledger(docs, empty):
     assert quality.evaluate(empty).count() == 0 and quality.ablation(quality.evaluate(empty), "v1").first().symbols.fails == 0
 
 
+def test_filters_judge_rows_with_missing_and_repeated_ids(spark):
+    # Made-up texts: two good ones, the second of them three times, and a short one.
+    one, two = (" ".join(f"{w}{i}" for i in range(30)) for w in ("cat", "house"))
+    docs = spark.createDataFrame([(None, one), (1, two), (1, two), (None, two), (1, "short")], "doc_id long, text string")
+    good = quality.keep_good(docs)
+    assert sorted(r.text for r in good.collect()) == sorted([one, two, two, two])
+    assert {(r.doc_id, r.text) for r in simhash.keep_first(good).collect()} == {(None, one), (1, two)}
+    assert simhash.keep_first(good).count() == 2
+
+
 def test_personal_data():
     # Made-up addresses and numbers for the test.
     text = "é me.x+1@mail.example.com, 10.0.0.255 and 10.0.0.256; +1 (605) 555-9305 4078918989542222 4111 1111 1111 1112"
