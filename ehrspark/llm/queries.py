@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ehrspark.llm import (
-    conversations, embeddings, language, mixing, packing, personal_data, quality, repeats, simhash,
-    token_store)
+    alignment, byte_pairs, conversations, embeddings, language, mixing, packing, personal_data, quality, repeats,
+    simhash, token_store)
 from ehrspark.llm.storage import new_path, read_table
 from ehrspark.llm.tokens import tokenizer_file
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
@@ -89,3 +91,20 @@ def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that occur earlier."""
     return repeats.remove_repeats(read_table(spark, root, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def round_trips(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every document's byte-level BPE ids and the text they decode to, as digests."""
+    path = tokenizer_file(BYTE_VOCABULARY, folder)
+    encoded = byte_pairs.encode(read_table(spark, root, "documents"), path)
+    return byte_pairs.decode(encoded, path).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How every document's tokens in one vocabulary correspond to those in another one."""
+    found = alignment.link_statistics(
+        read_table(spark, root, "documents"), tokenizer_file(BYTE_VOCABULARY, folder),
+        tokenizer_file(PIECE_VOCABULARY, folder))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
