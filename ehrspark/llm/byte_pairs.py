@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,11 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ehrspark.llm.chunks import code_chunks, gathered
-from ehrspark.llm.tokens import ID, REMEMBERED, TEXT_BYTES
+from ehrspark.llm.tokens import ID, LETTERS, REMEMBERED
 from ehrspark.llm.words import slices
 
 #: Code points that are encoded at once.
 PIECE = 1 << 16
+#: Bytes of text that are encoded together.
+TEXT_BYTES = 4 << 20
+#: A chunk of common letters, marks and single line breaks, and the parts of it that are encoded apart from each other.
+COMMON = f"[{LETTERS}.,;:!?]"
+PLAIN = re.compile(f" ?{COMMON}+(?:\n{COMMON}+)*")
+PART = re.compile(f" ?(?:[{LETTERS}]+|[.,;:!?]+)|\n")
 #: Ids on each side of a join that are encoded again at first; more than the longest special token has characters.
 WINDOW = 32
 
@@ -70,13 +77,19 @@ class BytePairs:
         self._ids: dict[str, bytes] = {}
 
     def chunk_ids(self, chunks: list[str]) -> list[bytes]:
-        """The ids of each chunk; those of earlier chunks are remembered."""
+        """The ids of each chunk.
+
+        A plain chunk's ids are those of its parts, and parts recur far more
+        often than chunks, so only parts and other chunks are remembered.
+        """
         if len(self._ids) > REMEMBERED:
             self._ids.clear()
-        new = [c for c in chunks if c not in self._ids]
+        known = self._ids
+        parts = [PART.findall(c) if PLAIN.fullmatch(c) else [c] for c in chunks]
+        new = list({p for found in parts for p in found if p not in known})
         found = self._tokenizer.encode_batch(new, add_special_tokens=False)
-        self._ids.update((c, np.array(e.ids, ID).tobytes()) for c, e in zip(new, found, strict=True))
-        return [self._ids[c] for c in chunks]
+        known.update((c, np.array(e.ids, ID).tobytes()) for c, e in zip(new, found, strict=True))
+        return [known[p[0]] if len(p) == 1 else b"".join([known[x] for x in p]) for p in parts]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and the offsets of the texts in them; a null text has none."""
