@@ -29,9 +29,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 WORD_AND_SPACE = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``text_hash``; equal rows have equal (``doc_id``, ``text_hash``)."""
-    return docs.withColumn("text_hash", F.xxhash64(F.col("source").cast("string"), F.col("text").cast("string")))
+def text_hash() -> Column:
+    """Equal rows have equal ``doc_id`` and hash."""
+    return F.xxhash64(F.col("source").cast("string"), F.col("text").cast("string")).alias("text_hash")
 
 
 def targets(sizes: DataFrame, weights: Sequence[float], share: float, most: int) -> DataFrame:
@@ -114,8 +114,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     nothing; the null source is a source; repeated rows count as documents of
     their own.
     """
-    sizes = stored(identified(docs.select("doc_id", "source", "text")).select(
-        "doc_id", "text_hash", queue_name().alias("queue"),
+    sizes = stored(docs.select(
+        "doc_id", text_hash(), queue_name().alias("queue"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     quotas = targets(sizes, weights, share, most).withColumn("quota", F.round("target").cast("long"))
     quotas = stored(quotas, "quotas")
@@ -140,21 +140,25 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
 
     ``text`` holds the words taken, with the white space around them, and
     ``n_chars``, where there is such a column, its length.  Rows equal in
-    ``doc_id``, ``source`` and ``text`` all give what the first one gives.
+    ``doc_id``, ``source`` and ``text`` are told apart by what the mix takes of
+    them alone, so all have the other columns of one of them.
     """
-    runs = mix(docs, **options).groupBy("doc_id", "text_hash", "size").agg(F.min("taken").alias("taken")).select(
-        F.col("doc_id").alias("mix_id"), F.col("text_hash").alias("mix_hash"), F.col("size").alias("mix_size"),
-        F.explode(F.array_distinct(F.col("taken")["pass"])).alias("mix_pass"), F.col("taken").alias("mix_taken"))
-    runs = runs.withColumn("mix_taken", F.expr(
-        "array_sort(filter(mix_taken, r -> r.pass = mix_pass), (a, b) -> cast(sign(a.first - b.first) as int))"))
-    whole = F.expr("aggregate(mix_taken, 0L, (n, r) -> n + r.count) = mix_size")
+    takes = mix(docs, **options).select(
+        F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "size", "taken",
+        F.explode(F.array_distinct(F.col("taken")["pass"])).alias("number"))
+    takes = takes.withColumn("taken", F.expr(
+        "array_sort(filter(taken, r -> r.pass = number), (a, b) -> cast(sign(a.first - b.first) as int))"))
+    whole = F.expr("aggregate(taken, 0L, (n, r) -> n + r.count) = size")
     # The words are looked for only where the mix leaves some out.
-    words = f"regexp_extract_all(text, '{WORD_AND_SPACE}', 0)".replace("\\", "\\\\")
-    parts = F.expr(f"array_join(flatten(transform(array({words}), w -> flatten(transform(mix_taken,"
+    words = f"regexp_extract_all(row.text, '{WORD_AND_SPACE}', 0)".replace("\\", "\\\\")
+    parts = F.expr(f"array_join(flatten(transform(array({words}), w -> flatten(transform(taken,"
                    " r -> slice(w, cast(r.first + 1 as int), cast(r.count as int)))))), '')")
-    held = docs.withColumn("mix_hash", F.xxhash64(F.col("source").cast("string"), F.col("text").cast("string")))
-    found = held.join(runs, held["doc_id"].eqNullSafe(runs.mix_id) & (held["mix_hash"] == runs["mix_hash"]))
-    found = found.withColumn("text", F.when(whole, F.col("text")).otherwise(parts))
+    # As one column the rows of ``docs`` share no name with the mix.
+    rows = docs.select("doc_id", text_hash(), F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"))
+    rows = rows.groupBy("doc_id", "text_hash").agg(F.first("row").alias("row"))
+    found = rows.join(takes, rows["doc_id"].eqNullSafe(takes["id"]) & (rows["text_hash"] == takes["hash"])).select(
+        F.col("row").withField("text", F.when(whole, F.col("row.text")).otherwise(parts)).alias("row"))
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return found.select(docs.columns)
+        found = found.withColumn("row", F.col("row").withField(
+            "n_chars", F.length("row.text").cast(docs.schema["n_chars"].dataType)))
+    return found.select("row.*")

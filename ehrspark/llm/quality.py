@@ -8,6 +8,7 @@ and never the texts again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from ehrspark.llm.storage import numbered
 from ehrspark.llm.words import (
     code_words, covered, mixed, slices, sums, whole_windows, window_hashes)
 
@@ -99,6 +100,12 @@ def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
+def failures(measures: str = "") -> Column:
+    """One bit for each broken rule, from the columns of measurements or the fields of struct ``measures``."""
+    bits = " | ".join(f"if({rule}, {1 << i}L, 0L)" for i, rule in enumerate(RULES.values()))
+    return F.expr(re.sub("|".join(MEASURES), lambda name: f"{measures}.{name[0]}", bits) if measures else bits)
+
+
 def evaluate(docs: DataFrame) -> DataFrame:
     """The ledger: ``doc_id``, the measurements and ``failed``, one bit for each broken rule.
 
@@ -117,8 +124,7 @@ def evaluate(docs: DataFrame) -> DataFrame:
     picked = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                          F.col("text").cast("string").alias("text"))
     measured = picked.mapInArrow(rows, "doc_id long, " + ", ".join(f"{m} long" for m in MEASURES))
-    bits = " | ".join(f"if({rule}, {1 << i}L, 0L)" for i, rule in enumerate(RULES.values()))
-    return measured.withColumn("failed", F.expr(bits))
+    return measured.withColumn("failed", failures())
 
 
 def mask(policy: str) -> int:
@@ -151,9 +157,18 @@ def ablation(ledger: DataFrame, policy: str) -> DataFrame:
 def keep_good(docs: DataFrame, policy: str = "v1") -> DataFrame:
     """The rows of ``docs`` whose text breaks no rule of ``policy``, all columns as they were.
 
-    Every row is judged by its own text, whatever its ``doc_id``.
+    Every row is judged by its own text, whatever its ``doc_id``, while it passes through.
     """
-    rows = numbered(docs)
-    good = evaluate(rows.select(F.col("row_key").alias("doc_id"), "text")).where(passes(policy)).select(
-        F.col("doc_id").alias("row_key"))
-    return rows.join(good, "row_key", "left_semi").select(docs.columns)
+    name = "measures"
+    while name in docs.columns:
+        name += "_"
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            found = _measure(part.column("text"))
+            measures = pa.StructArray.from_arrays([pa.array(found[m], pa.int64()) for m in MEASURES], list(MEASURES))
+            yield pa.RecordBatch.from_arrays([*part.columns, measures], [*part.schema.names, name])
+
+    fields = StructType([StructField(m, LongType()) for m in MEASURES])
+    judged = docs.mapInArrow(rows, StructType([*docs.schema, StructField(name, fields)]))
+    return judged.where(failures(name).bitwiseAND(F.lit(mask(policy))) == 0).drop(name)

@@ -19,9 +19,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ehrspark.llm.components import connected
-from ehrspark.llm.storage import numbered, stored
+from ehrspark.llm.storage import place_in_files, stored
 from ehrspark.llm.words import slices
 
 BITS = 64
@@ -49,18 +50,23 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a long holding the 64 bits), one row for each row of ``docs``."""
+def printed(rows: DataFrame, shingle: int) -> DataFrame:
+    """``rows`` with ``fingerprint`` (a long holding the 64 bits) in place of ``text``."""
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            found = np.array([fingerprint(t, shingle) for t in part.column("text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            prints = np.array([fingerprint(t, shingle) for t in part.column("text").to_pylist()], np.uint64)
+            kept = part.drop_columns("text")
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(prints.view(np.int64))],
+                                             [*kept.schema.names, "fingerprint"])
+
+    return rows.mapInArrow(found, StructType([*rows.drop("text").schema, StructField("fingerprint", LongType())]))
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.col("text").cast("string").alias("text")).mapInArrow(
-        rows, "doc_id long, fingerprint long")
+
+def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
+    """``doc_id`` and ``fingerprint``, one row for each row of ``docs``."""
+    return printed(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                               F.col("text").cast("string").alias("text")), shingle)
 
 
 def masks(radius: int) -> list[int]:
@@ -124,15 +130,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def keep_first(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
+def keep_first(docs: DataFrame, shingle: int = 3, radius: int = 2, in_files: bool = False) -> DataFrame:
     """One row of each group of near duplicates, one with the smallest ``doc_id``.
 
     Columns stay as they were.  A row without a ``doc_id`` stays only if no
-    row of its group has one.
+    row of its group has one.  ``in_files`` says that ``docs`` is a table just
+    read from Parquet files, whose rows their places tell apart; other tables
+    are written to such files first.
     """
-    rows = numbered(docs)
-    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), shingle, radius).select(
-        F.col("doc_id").alias("row_key"), "component_id")
-    kept = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")).select("first.row_key")
-    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
+    if not in_files:
+        docs = stored(docs, "rows")
+    prints = stored(printed(docs.select("doc_id", place_in_files().alias("place"), "text"), shingle), "fingerprints")
+    first = prints.groupBy("fingerprint").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "place")).alias("first"))
+    parts = connected(links(first, radius)).withColumnRenamed("node", "fingerprint")
+    # A fingerprint without links is a component of its own.
+    kept = (first.join(parts, "fingerprint", "left").groupBy(F.coalesce("component", "fingerprint"))
+            .agg(F.min("first").alias("first")).select(F.col("first.place").alias("place")))
+    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"), place_in_files().alias("place"))
+    return rows.join(kept, "place", "left_semi").select("row.*")

@@ -6,7 +6,7 @@ import atexit
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -57,6 +57,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame) -> DataFrame:
-    """``df`` with ``row_key``, another number for each row, stored so that every use sees the same ones."""
-    return stored(df.withColumn("row_key", F.monotonically_increasing_id()), "numbered")
+def place_in_files() -> Column:
+    """Where a row of a table just read from Parquet files lies; no other row has the same place."""
+    return F.struct("_metadata.file_path", "_metadata.row_index")
