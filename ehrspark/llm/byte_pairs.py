@@ -23,13 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ehrspark.llm.chunks import code_chunks, gathered
-from ehrspark.llm.tokens import ID, LETTERS, REMEMBERED
+from ehrspark.llm.tokens import ID, LETTERS
 from ehrspark.llm.words import slices
 
 #: Code points that are encoded at once.
 PIECE = 1 << 16
+#: Parts of texts whose ids a task remembers; it starts afresh beyond that, which changes no result.
+REMEMBERED = 150_000
 #: Bytes of text that are encoded together.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
 #: A chunk of common letters, marks and single line breaks, and the parts of it that are encoded apart from each other.
 COMMON = f"[{LETTERS}.,;:!?]"
 PLAIN = re.compile(f" ?{COMMON}+(?:\n{COMMON}+)*")
