@@ -170,25 +170,9 @@ def links(vectors: DataFrame, index: Index, least: float) -> DataFrame:
         lambda block: _compare(index, least, block), "node long, links long, peer long")
 
 
-def near_duplicates(vectors: DataFrame, least: float = 0.95, lists: int | None = None) -> DataFrame:
-    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row of ``vectors``.
-
-    Rows are linked if the cosine of their ``embedding`` is at least
-    ``least``; ``component_id`` is the smallest ``vec_id`` that links lead to,
-    and that row is ``kept``.  A vector that is null, empty or zero, or holds a
-    null or a number that isn't finite, links with nothing; so does one whose
-    length is not the usual one.  Copies are compared once.  Rows without a
-    ``vec_id`` count as links but name no component.
-    """
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    sound = F.expr("embedding is not null and size(embedding) > 0 and exists(embedding, x -> x <> 0) and"
-                   " forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
-    usual = rows.where(sound).groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = [F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")]
-    if usual is None:
-        return rows.select("vec_id", *alone)
-    fits = F.coalesce(sound & (F.size("embedding") == usual["n"]), F.lit(False))
-    groups = stored(rows.where(fits).groupBy("embedding").agg(
+def _search(rows: DataFrame, least: float, lists: int | None) -> DataFrame:
+    """``near_duplicates`` for rows whose vectors can all be compared with each other."""
+    groups = stored(rows.groupBy("embedding").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id()), "vectors")
     lists = lists or min(MOST_LISTS, 1 + groups.count() // LIST_SIZE)
@@ -199,6 +183,30 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, lists: int | None =
     counted = found.groupBy("node").agg(F.sum("links").alias("links"))
     result = (named.join(first, "component").join(counted, "node", "left")
               .select("embedding", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    linked = rows.where(fits).join(result, "embedding").select(
+    return rows.join(result, "embedding").select(
         "vec_id", "n_links", "component_id", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)).alias("kept"))
-    return linked.unionByName(rows.where(~fits).select("vec_id", *alone))
+
+
+def near_duplicates(vectors: DataFrame, least: float = 0.95, lists: int | None = None) -> DataFrame:
+    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row of ``vectors``.
+
+    Rows are linked if the cosine of their ``embedding`` is at least
+    ``least``; ``component_id`` is the smallest ``vec_id`` that links lead to,
+    and that row is ``kept``.  A vector that is null, empty or zero, or holds a
+    null or a number that isn't finite, links with nothing.  Vectors of
+    different lengths have no cosine, so each length (one for each model that
+    made embeddings) has a search of its own.  Copies are compared once.  Rows
+    without a ``vec_id`` count as links but name no component.
+    """
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+    sound = F.coalesce(F.expr(
+        "embedding is not null and size(embedding) > 0 and exists(embedding, x -> x <> 0) and"
+        " forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"), F.lit(False))
+    length = F.size("embedding")
+    lengths = sorted(r.n for r in rows.where(sound).groupBy(length.alias("n")).count().where("count > 1").collect())
+    searched = sound & length.isin(lengths)
+    result = rows.where(~searched).select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    for n in lengths:
+        result = _search(rows.where(sound & (length == n)), least, lists).unionByName(result)
+    return result

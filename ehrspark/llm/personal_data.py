@@ -1,4 +1,4 @@
-"""Personal data: patterns propose spans, checks confirm them, context settles the rest.
+"""Personal data and secrets: patterns propose spans, checks confirm them, context settles the rest.
 
 Every kind has a pattern, an optional check of the matched text and a score.
 A kind whose form alone proves little starts below the threshold and needs a
@@ -7,7 +7,9 @@ word such as "phone" or "born" close by to pass it.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -21,6 +23,8 @@ THRESHOLD = 0.5
 #: Characters on either side of a span in which context words count, and what they add.
 CONTEXT_CHARS, CONTEXT_BONUS = 40, 0.4
 
+_DIGIT = re.compile("[0-9]")
+
 SPANS = "array<struct<kind:string,start:int,end:int,score:double,value:string>>"
 
 
@@ -45,6 +49,12 @@ def ssn_valid(text: str) -> bool:
     return area not in ("000", "666") and area < "900" and group != "00" and serial != "0000"
 
 
+def random_looking(text: str) -> bool:
+    """Whether digits and letters are spread as in a generated key: three bits a character or more."""
+    shares = [n / len(text) for n in Counter(text.lower()).values()]
+    return _DIGIT.search(text) is not None and -sum(p * math.log2(p) for p in shares) >= 3
+
+
 class Kind(NamedTuple):
     """``hint`` is a character that every match holds, to pass over texts without it.
 
@@ -88,8 +98,10 @@ KINDS = (
     Kind("phone_number",
          re.compile(r"\+[0-9]{1,3}[\x20.-]?\(?[0-9]{2,4}\)?[\x20.-]?[0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9])"),
          lambda m: 10 <= len(digits(m)) <= 15, 0.7, hint="+", unless=("phone",)),
+    Kind("secret", re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}={0,2}"), random_looking, 0.4,
+         re.compile(r"(?:token|secret|password|passwd|pwd|credential|key|auth)[a-z_]*[\"']?\s*[:=]", re.IGNORECASE),
+         unless=("email", "ip", "card", "phone", "iban", "card_number")),
 )
-_DIGIT = re.compile("[0-9]")
 
 
 def confirmed(kind: Kind, text: str) -> Iterator[re.Match]:

@@ -147,6 +147,29 @@ def test_grouped_cards_are_found_beside_other_digits(text, card):
     assert personal_data.redact(text, spans) == text.replace(card, "<CARD_NUMBER>")
 
 
+def test_secrets_need_a_name_and_a_random_value():
+    # Keys made up for the test.
+    value = "04dbebab91ab85687d33eeaaf9ac699e1188f962"
+    for text in (f'token = "{value}"', f"API_KEY: {value.upper()}", f"my password={value[:20]} x"):
+        (span,) = personal_data.find_spans(text)
+        assert span[0] == "secret" and span[4].lower() in value
+        assert personal_data.redact(text, [span]).count("<SECRET>") == 1
+    for text in (f"commit {value}", "token = aaaaaaaaaaaaaaaaaaaa1", "secret: internationalisations", "key: 12"):
+        assert not personal_data.find_spans(text)
+
+
+def test_personal_data_of_tables(spark, empty):
+    # Addresses made up for the test.
+    table = spark.createDataFrame([(1, "a@b.example.com", 3), (1, "a@b.example.com", 3), (None, None, None), (2, "", 0)],
+                                  "doc_id long, text string, spans int")
+    found = personal_data.find_personal_data(table).collect()
+    assert sorted((r.doc_id or 0, len(r.spans)) for r in found) == [(0, 0), (1, 1), (1, 1), (2, 0)]
+    redacted = personal_data.redact_personal_data(table)
+    assert redacted.columns == table.columns
+    assert sorted("-" if r.text is None else r.text for r in redacted.collect()) == ["", "-", "<EMAIL>", "<EMAIL>"]
+    assert personal_data.find_personal_data(empty).count() == personal_data.redact_personal_data(empty).count() == 0
+
+
 def test_mix_meets_its_targets(docs, empty):
     found = mixing.mix(docs, block=16).collect()
     assert len(found) == len(rows())
@@ -261,6 +284,17 @@ def test_neighbours_of_vectors(spark):
     assert found[300 + 60].component_id == 0 and len(found) == len(made)
 
 
+def test_vectors_of_every_length_are_compared(spark, empty):
+    made = [(i, [1.0, float(i)]) for i in range(30)] + [(50, [1.0, 2.0, 3.0]), (51, [1.0, 2.0, 3.0]), (52, [1.0, 2.0, 3.01]),
+                                                       (60, [1.0])]
+    found = {r.vec_id: r for r in embeddings.near_duplicates(
+        spark.createDataFrame(made, "vec_id long, embedding array<double>")).collect()}
+    assert len(found) == len(made) and found[60].n_links == 0
+    assert [(found[i].n_links, found[i].component_id) for i in (50, 51, 52)] == [(2, 50)] * 3
+    table = empty.selectExpr("doc_id as vec_id", "cast(null as array<double>) as embedding")
+    assert embeddings.near_duplicates(table).count() == 0
+
+
 def test_vectors_search_a_list_without_members(spark):
     centres = np.array([[1.0, 0.0], [np.cos(0.2), np.sin(0.2)]])
     index = embeddings.Index(centres, [np.zeros((1, 1))] * 2)
