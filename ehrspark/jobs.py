@@ -24,8 +24,10 @@ from ehrspark.operators import documents as D
 from ehrspark.operators import header as H
 from ehrspark.operators import predicates as P
 from ehrspark.operators import records as R
+from ehrspark.plans import episodes as E
 from ehrspark.plans import extract as X
 from ehrspark.plans import history as HI
+from ehrspark.plans import ledger as L
 from ehrspark.plans.extract import unique_output_path
 from ehrspark.plans.quality import section_clock_times as _clock_times
 from ehrspark.sections.builders import SectionContext, build_sections, run_builder
@@ -374,6 +376,21 @@ def extract_all_visits(spark, root, out_path=None) -> DataFrame:
     return X.extract_all_visits(catalog(spark, root), out_path)
 
 
+def unexported_records(spark, root) -> DataFrame:
+    """Clinical records that reach no document, each with the reason."""
+    return L.unexported_records(catalog(spark, root))
+
+
+def care_episodes(spark, root) -> DataFrame:
+    """Episodes of care: overlapping and adjoining stays of a patient or guest put together."""
+    return E.care_episodes(catalog(spark, root))
+
+
+def lab_values_at_diagnosis(spark, root) -> DataFrame:
+    """For each diagnosis, the latest value of every laboratory test of the patient up to its date."""
+    return E.lab_values_at_diagnosis(catalog(spark, root))
+
+
 def visit_day_documents(spark, root) -> DataFrame:
     """Retrieval chunks: one document per kept visit and section date."""
     return X.visit_day_documents(catalog(spark, root))

@@ -88,6 +88,12 @@ class SectionContext:
             self._ids = ids
         return self._ids
 
+    @property
+    def small(self) -> bool:
+        """Whether the cohort was counted and is small enough to be broadcast."""
+        _ = self.visit_ids
+        return self._small
+
     def scan_filter(self, df: DataFrame, key: str = "VisitID") -> DataFrame:
         """Rows within the cohort's range of ids, a filter that reaches the scan."""
         _ = self.visit_ids
@@ -101,8 +107,7 @@ class SectionContext:
     def bounded(self, df: DataFrame) -> DataFrame:
         """Broadcast ``df`` -- a subset of the cohort -- when the cohort was
         checked to be small; otherwise leave it to the planner."""
-        _ = self.visit_ids
-        return F.broadcast(df) if self._small else df
+        return F.broadcast(df) if self.small else df
 
     def table(self, name: str) -> DataFrame:
         return self.catalog.table(name)
@@ -123,9 +128,9 @@ class SectionContext:
         after the join would run inside the VisitID partitioning, where one
         long stay holding a tenth of all notes is a single task.
         """
-        if self.selective:
+        if self.small:
             return self.in_cohort(df, key).distinct()
-        return restrict(df.dropDuplicates([record_id]), self.visit_ids, key)
+        return restrict(self.scan_filter(df, key).dropDuplicates([record_id]), self.visit_ids, key)
 
     def in_cohort(self, df: DataFrame, key: str = "VisitID") -> DataFrame:
         """Rows of the cohort's visits: a range filter for the scan, then an exact semi join."""
@@ -201,10 +206,10 @@ def complaint_fallback(ctx: SectionContext) -> DataFrame:
     fallback_visits = ctx.bounded(
         anti_join_fallback(ctx.visits.select("VisitID"), with_complaint))
     notes = _subjective_notes(ctx)
-    if ctx.selective:
+    if ctx.small:
         notes = restrict(ctx.scan_filter(notes), fallback_visits).distinct()
     else:
-        notes = restrict(notes.dropDuplicates(["ID"]), fallback_visits)
+        notes = restrict(ctx.scan_filter(notes).dropDuplicates(["ID"]), fallback_visits)
     author = S.concat_text("ParamedicName", S.lit(" (Entried By: "), "CreatedByName", S.lit(")"))
     return ctx.section(notes, "'ChiefComplaint'", "ID", "NoteDate", "NoteTime", author,
                        "NoteText")

@@ -80,6 +80,8 @@ def read_incremental_output(spark: SparkSession, out_path: str) -> DataFrame:
     try:
         df = spark.read.schema(EXPORT_DOCUMENT_SCHEMA).options(**JSON_OPTIONS).json(
             f"{out_path.rstrip('/')}/batch_id=*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], EXPORT_DOCUMENT_SCHEMA)
     return df.select(*[F.col(f.name) for f in EXPORT_DOCUMENT_SCHEMA.fields])
