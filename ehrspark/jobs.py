@@ -31,6 +31,7 @@ from ehrspark.plans import ledger as L
 from ehrspark.plans.extract import unique_output_path
 from ehrspark.plans.quality import section_clock_times as _clock_times
 from ehrspark.sections.builders import SectionContext, build_sections, run_builder
+from ehrspark.refdata.alignment import align_settings as facility_alignment
 from ehrspark.refdata.items import item_catalogue as item_types
 from ehrspark.session import output_root
 from ehrspark.sources import json_io as J
@@ -301,6 +302,11 @@ def item_catalogue(spark, root, item_type=None) -> DataFrame:
 
 # ---- documents ---------------------------------------------------------------
 
+def align_settings(spark, root, template=None) -> DataFrame:
+    """The requests that give every facility the settings of ``template`` (default: the first one)."""
+    return facility_alignment(catalog(spark, root).table("setting_parameter"), template)
+
+
 def patient_history(spark, root, mrn=None, name=None, date_from=None, date_to=None,
                     last_n=None) -> DataFrame:
     """Revision-profile history of one patient; ``mrn`` or ``name`` is required."""

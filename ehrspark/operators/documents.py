@@ -24,11 +24,11 @@ def prune_blank_sections(sections: DataFrame) -> DataFrame:
 def sorted_struct_array(items: Column, sort_keys: Sequence[str],
                         fields: Sequence[str]) -> Column:
     """Sort an array of structs by ``sort_keys`` (ascending, NULL fields first)
-    and project each element to ``fields``."""
-    keyed = F.transform(items, lambda x: F.struct(*[x[k].alias(k) for k in sort_keys],
-                                                  *[x[f].alias("_f_" + f) for f in fields]))
-    return F.transform(F.array_sort(keyed),
-                       lambda x: F.struct(*[x["_f_" + f].alias(f) for f in fields]))
+    and project each element to ``fields``.  Every value stands in the sorted
+    elements once."""
+    ordered = dict.fromkeys([*sort_keys, *fields])
+    keyed = F.transform(items, lambda x: F.struct(*[x[k].alias(k) for k in ordered]))
+    return F.transform(F.array_sort(keyed), lambda x: F.struct(*[x[f].alias(f) for f in fields]))
 
 
 def nest_sections(sections: DataFrame, fields: Sequence[str] = DOCUMENT_SECTION_FIELDS,

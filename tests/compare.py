@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = ("patient", "guest", "registration", "visit", "chief_complaint", "visit_note",
           "diagnosis", "observation", "charge_order", "lab_result", "imaging_result",
-          "medication", "supplier", "part", "events")
+          "medication", "setting_parameter", "supplier", "part", "events")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

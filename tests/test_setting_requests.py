@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from ehrspark.refdata.alignment import align_settings
 from ehrspark.refdata.requests import apply_requests
 
 SETTINGS = "HealthcareID string, ParameterCode string, ParameterValue string"
@@ -53,3 +55,23 @@ def test_no_requests_keep_the_table(spark, scratch):
     found = apply_requests(settings, spark.createDataFrame([], REQUESTS), f"{scratch}/new")
     assert [tuple(r) for r in found.table.collect()] == [("001", "A", "x")]
     assert found.refused.count() == 0
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_alignment_leaves_nothing_to_align(spark, data_dir, dataset, scratch):
+    table = spark.read.parquet(f"{data_dir}/{dataset}/setting_parameter.parquet")
+    changes = align_settings(table).withColumn("RequestID", F.monotonically_increasing_id())
+    assert changes.count() > 0
+    result = apply_requests(table, changes, f"{scratch}/aligned")
+    assert result.refused.count() == 0 and align_settings(result.table).count() == 0
+
+
+def test_alignment_of_made_up_settings(spark):
+    rows = [("A", "x", "1"), ("A", "y", None), ("A", "x", "1"), ("B", "x", "1 "), ("B", "z", "3"), ("C", "x", "1"),
+            ("C", "y", None), ("", "x", "9"), ("D", None, "9")]
+    table = spark.createDataFrame(rows, "HealthcareID string, ParameterCode string, ParameterValue string")
+    assert {tuple(r) for r in align_settings(table).collect()} == {
+        ("B", "x", "update", "1"), ("B", "y", "insert", None), ("B", "z", "delete", None)}
+    with pytest.raises(ValueError):
+        align_settings(table, "D")
+    assert align_settings(table.limit(0)).count() == 0
