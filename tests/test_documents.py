@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ehrspark import jobs, refdata
 from ehrspark.logs import search_logs
+from ehrspark.operators.documents import registration_with_visits
 from ehrspark.plans import history as HI
 from ehrspark.sources import json_io as J
 from ehrspark.streaming import extract_incremental, read_incremental_output
@@ -224,3 +225,23 @@ def test_read_log_lines_by_stream(spark, scratch):
     assert sorted((r.stream, r.line[-4:]) for r in lines.collect()) == [
         ("stderr", "down"), ("stdout", "] up")]
     assert read_log_lines(spark).count() == 0
+
+
+def test_registrations_hold_their_visits_in_order(spark):
+    day, time = dt.date(2024, 1, 2), "09:30"
+    cat = catalog(spark, visit=[
+        visit(9, RegistrationID=1, ParamedicName="B"), visit(4, RegistrationID=1, ServiceUnitName="Poli"),
+        visit(5, RegistrationID=2, GCVisitStatus=None), visit(6, RegistrationID=77)], registration=[
+        {"RegistrationID": i, "RegistrationNo": f"R{i}", "MRN": m} for i, m in ((1, 7), (2, None), (3, 8))])
+    tables = cat.table("registration"), cat.table("visit")
+    expected = {
+        1: ("R1", 7, None, [(4, day, time, "X020^005", "Poli", None), (9, day, time, "X020^005", None, "B")]),
+        2: ("R2", None, None, [(5, day, time, None, None, None)]),
+        3: ("R3", 8, None, [])}
+
+    def found(ids):
+        rows = registration_with_visits(*tables, ids).collect()
+        return {r[0]: (*r[1:4], [tuple(v) for v in r.visits]) for r in rows}
+
+    assert found(None) == expected
+    assert found([3, 1, 1, 50]) == {i: expected[i] for i in (1, 3)} and found([]) == {}
