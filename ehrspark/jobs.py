@@ -28,6 +28,7 @@ from ehrspark.plans import episodes as E
 from ehrspark.plans import extract as X
 from ehrspark.plans import history as HI
 from ehrspark.plans import ledger as L
+from ehrspark.plans import search as SE
 from ehrspark.plans.extract import unique_output_path
 from ehrspark.plans.quality import section_clock_times as _clock_times
 from ehrspark.sections.builders import SectionContext, build_sections, run_builder
@@ -37,6 +38,7 @@ from ehrspark.session import output_root
 from ehrspark.sources import json_io as J
 from ehrspark.sources.catalog import Catalog, scan_table as _scan_table
 from ehrspark.streaming import incremental as S
+from ehrspark.streaming import late_records as LR
 
 
 def catalog(spark: SparkSession, root: str) -> Catalog:
@@ -397,6 +399,18 @@ def lab_values_at_diagnosis(spark, root) -> DataFrame:
     return E.lab_values_at_diagnosis(catalog(spark, root))
 
 
+def lab_changes(spark, root) -> DataFrame:
+    """How each patient's laboratory values change from test to test, and how unusual each change is."""
+    return E.lab_changes(catalog(spark, root))
+
+
+def search_sections(spark, root, questions=None, k=10) -> DataFrame:
+    """The ``k`` best sections for each question: a list of texts, by default every reason for a visit."""
+    asked = (catalog(spark, root).table("visit").select(F.col("VisitReason").alias("question")) if questions is None
+             else spark.createDataFrame([(q,) for q in questions], "question string"))
+    return SE.search_sections(all_sections(spark, root), asked, k)
+
+
 def visit_day_documents(spark, root) -> DataFrame:
     """Retrieval chunks: one document per kept visit and section date."""
     return X.visit_day_documents(catalog(spark, root))
@@ -424,6 +438,17 @@ def extract_incremental(spark, root, out_path=None, checkpoint=None,
     return S.read_incremental_output(spark, out_path)
 
 
+def export_late_records(spark, root, out_path=None, checkpoint=None, max_files_per_trigger=None) -> DataFrame:
+    """Stream all clinical tables of ``root`` and return the latest document of each visit.
+    With ``out_path`` and ``checkpoint`` kept between runs, a re-run sends only documents
+    that new rows have changed; by default each call starts from an empty folder of its own."""
+    base = unique_output_path(_out(spark, root, "export_late_records"), "run")
+    out_path = out_path or base + "/out"
+    LR.export_late_records(catalog(spark, root), out_path, checkpoint or base + "/checkpoint",
+                           max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return LR.latest_documents(spark, out_path)
+
+
 def main(argv=None) -> None:
     """Command line: run one job over a source folder and show its rows."""
     import argparse

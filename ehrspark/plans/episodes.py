@@ -1,4 +1,4 @@
-"""Stays of a patient put together, and the laboratory values known on a day."""
+"""Stays of a patient put together, the laboratory values known on a day and how they change."""
 
 from __future__ import annotations
 
@@ -46,6 +46,13 @@ def care_episodes(catalog: Catalog, codes: Codes = DEFAULT_CODES) -> DataFrame:
         F.sum("visits").alias("visits"))
 
 
+def lab_orders(catalog: Catalog, people: DataFrame) -> DataFrame:
+    """The live laboratory orders of ``people`` (``VisitID, patient_key``) with their ``day``, each once."""
+    return (catalog.table("charge_order").where((F.col("OrderKind") == "LAB") & live())
+            .select(F.col("TransactionID").alias("ChargeTransactionID"), "ItemID", "VisitID",
+                    F.col("TransactionDate").alias("day")).distinct().join(people, "VisitID"))
+
+
 def lab_values_at_diagnosis(catalog: Catalog, codes: Codes = DEFAULT_CODES) -> DataFrame:
     """For each live diagnosis, the latest value of every laboratory test of the patient up to its date.
 
@@ -59,9 +66,7 @@ def lab_values_at_diagnosis(catalog: Catalog, codes: Codes = DEFAULT_CODES) -> D
     """
     people = identified_visits(catalog, codes).select("VisitID", "patient_key")
     test, day = ["patient_key", "ItemID", "FractionName1"], F.col("day")
-    orders = (catalog.table("charge_order").where((F.col("OrderKind") == "LAB") & live())
-              .select(F.col("TransactionID").alias("ChargeTransactionID"), "ItemID", "VisitID",
-                      F.col("TransactionDate").alias("day")).distinct().join(people, "VisitID"))
+    orders = lab_orders(catalog, people)
     value = F.coalesce("TextValue", F.col("MetricResultValue").cast("decimal(18,2)").cast("string"))
     results = (catalog.table("lab_result").select(
         "ChargeTransactionID", "ItemID", "FractionName1", value.alias("result"), "ResultFlag")
@@ -80,3 +85,30 @@ def lab_values_at_diagnosis(catalog: Catalog, codes: Codes = DEFAULT_CODES) -> D
     return diagnoses.join(answers, ["patient_key", "day"]).select(
         "diagnosis_id", "patient_key", day.alias("DifferentialDate"), "ItemID", "FractionName1",
         "known.result_date", "known.result", "known.ResultFlag")
+
+
+def lab_changes(catalog: Catalog, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """How each numeric laboratory value of a patient differs from the one before.
+
+    A test is an (``ItemID``, ``FractionName1``); of several values of one day the
+    highest counts.  ``share`` says how unusual a change is: the part of all
+    changes of the test, among all patients, that are at least as large, up or down.
+
+    Changes of a test are counted by size before they are put in order.  Values have
+    two decimals, so a test has few sizes, however many patients take it.
+    """
+    test, size = ["ItemID", "FractionName1"], F.abs("change").alias("size")
+    people = identified_visits(catalog, codes).select("VisitID", "patient_key")
+    values = (catalog.table("lab_result").where("MetricResultValue is not null")
+              .select("ChargeTransactionID", *test, F.col("MetricResultValue").cast("decimal(18,2)").alias("value"))
+              .join(lab_orders(catalog, people), ["ChargeTransactionID", "ItemID"])
+              .groupBy("patient_key", *test, F.col("day").alias("result_date")).agg(F.max("value").alias("value")))
+    before = F.lag("value").over(Window.partitionBy("patient_key", *test).orderBy("result_date"))
+    changes = (values.withColumn("previous_value", before).where("previous_value is not null")
+               .withColumn("change", (F.col("value") - F.col("previous_value")).cast("decimal(19,2)")))
+    sizes = changes.groupBy(*test, size).agg(F.count("*").alias("n"))
+    every = Window.partitionBy(*test)
+    larger = F.sum("n").over(every.orderBy(F.desc("size")))
+    shares = sizes.select(*test, "size", (larger / F.sum("n").over(every)).alias("share"))
+    return changes.withColumn("size", size).join(shares, [*test, "size"]).select(
+        "patient_key", *test, "result_date", "value", "previous_value", "change", "share")
