@@ -384,6 +384,11 @@ def extract_all_visits(spark, root, out_path=None) -> DataFrame:
     return X.extract_all_visits(catalog(spark, root), out_path)
 
 
+def complete_export(spark, root, out_path=None) -> DataFrame:
+    """Every kept visit exported with procedures as well, and read back."""
+    return X.complete_export(catalog(spark, root), out_path or _out(spark, root, "complete_export"))
+
+
 def unexported_records(spark, root) -> DataFrame:
     """Clinical records that reach no document, each with the reason."""
     return L.unexported_records(catalog(spark, root))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LEADING = r"^\[(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}\.\d{3})Z\]"
@@ -59,6 +59,20 @@ def _bound(value) -> _dt.datetime | None:
         raise ValueError(f"not a local date-time: {value!r}") from None
 
 
+def leading_time(line: str) -> Column:
+    """UTC wall clock at the start of a line; NULL without one or if it is impossible.
+
+    It is built from the text itself, so the session time zone plays no part.
+    """
+    has_stamp = F.col(line).rlike(_LEADING)
+
+    def part(i, kind="int"):
+        return F.when(has_stamp, F.regexp_extract(F.col(line), _LEADING, i).cast(kind))
+
+    return F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5),
+                                    part(6, "decimal(8,6)"))
+
+
 def search_logs(lines: DataFrame, start=None, end=None, tz: str = "UTC",
                 stream: str = "both") -> DataFrame:
     """``stream, line, local_time`` of lines within ``[start, end]`` in ``tz``."""
@@ -68,15 +82,7 @@ def search_logs(lines: DataFrame, start=None, end=None, tz: str = "UTC",
     df = lines
     if stream != "both":
         df = df.filter(F.col("stream") == F.lit(stream))
-    has_stamp = F.col("line").rlike(_LEADING)
-
-    def part(i, kind="int"):
-        return F.when(has_stamp, F.regexp_extract(F.col("line"), _LEADING, i).cast(kind))
-
-    # UTC wall clock built from the text itself, so the session time zone
-    # plays no part; an impossible date or time gives NULL.
-    utc = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5),
-                                   part(6, "decimal(8,6)"))
+    utc = leading_time("line")
     local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
     out = df.select("stream", "line", local.alias("local_time")) \
         .filter(F.col("local_time").isNotNull())

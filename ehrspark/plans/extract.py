@@ -23,7 +23,7 @@ from ehrspark.operators.documents import attach_sections, nest_sections, prune_b
 from ehrspark.operators.header import payer_flag, with_payer
 from ehrspark.schemas import EXPORT_DOCUMENT_SCHEMA, EXPORT_SECTION_FIELDS
 from ehrspark.sections.builders import SectionContext, build_sections
-from ehrspark.sections.profiles import EXTRACT
+from ehrspark.sections.profiles import COMPLETE, EXTRACT, Profile
 from ehrspark.sources.catalog import Catalog
 from ehrspark.sources.outputs import replace_own_folder
 
@@ -32,12 +32,16 @@ JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss", "dateFormat": "yy
 
 
 def extract_documents(catalog: Catalog, visits: DataFrame, codes: Codes = DEFAULT_CODES,
-                      selective: bool = False) -> DataFrame:
+                      selective: bool = False, profile: Profile = EXTRACT) -> DataFrame:
     """Export documents for a cohort of kept visit rows."""
     visit_cols = catalog.table("visit").columns
     visits = visits.select(*[c for c in visit_cols if c in visits.columns])
-    ctx = SectionContext(catalog, visits, EXTRACT, codes, selective)
-    nested = nest_sections(prune_blank_sections(build_sections(ctx)), EXPORT_SECTION_FIELDS)
+    ctx = SectionContext(catalog, visits, profile, codes, selective)
+    sections = prune_blank_sections(build_sections(ctx))
+    if profile.by_text:
+        timed = ~F.col("SectionType").isin(*profile.by_text)
+        sections = sections.withColumns({c: F.when(timed, F.col(c)) for c in ("SectionTime", "SourceID")})
+    nested = nest_sections(sections, EXPORT_SECTION_FIELDS)
     visits = ctx.visits
     regs = ctx.bounded(visits.select("RegistrationNo")) if selective else None
     payer = payer_flag(catalog.table("visit"), codes, regs)
@@ -118,6 +122,21 @@ def extract_all_visits(catalog: Catalog, out_path: str,
     return read_documents(catalog.spark, out_path)
 
 
+def complete_export(catalog: Catalog, out_path: str, codes: Codes = DEFAULT_CODES) -> DataFrame:
+    """Like :func:`extract_all_visits`, with the sections of procedures as well.
+
+    Surgery, radiotherapy, dialysis and nutrition are in both exports if the
+    catalog has their tables.  Here these sections and procedures are ordered by
+    what a document shows of them: date, text and author.  Exact copies of a
+    procedure record count once.
+    """
+    if catalog.has("procedure"):
+        catalog = catalog.with_tables(procedure=catalog.table("procedure").distinct())
+    docs = extract_documents(catalog, kept_visits(catalog.table("visit"), codes), codes, profile=COMPLETE)
+    write_documents(docs, out_path)
+    return read_documents(catalog.spark, out_path)
+
+
 def extract_paged_loop(catalog: Catalog, limit: int = 100,
                        codes: Codes = DEFAULT_CODES) -> DataFrame:
     """Everything that a client gets who asks for page after page until no id is left.

@@ -3,7 +3,8 @@
 * ``v2`` -- the revision history profile (the default);
 * ``v1`` -- the first history profile: complaint fallback, no allergies, record times kept as text, the final diagnosis appended;
 * ``extract`` -- compact export documents: short laboratory and medication
-  texts and a second, condition-only discharge section.
+  texts and a second, condition-only discharge section;
+* ``complete`` -- export documents with procedures as well.
 
 Procedures and follow-up appointments have builders of their own and are in no
 document unless ``Profile.plus`` adds them.
@@ -30,6 +31,8 @@ class Profile:
     diagnosis_v1: bool = False
     # Procedure times repaired (dot separators, invalid times NULL).
     repair_procedure_time: bool = True
+    # Section types that a document orders by date and text, not by time and record.
+    by_text: tuple[str, ...] = ()
 
     def without(self, *names: str) -> "Profile":
         """The profile minus some builders.  Removing ``review_of_system`` or
@@ -69,7 +72,10 @@ V1 = Profile(
 EXTRACT = Profile("extract", V2_BUILDERS + ("discharge_short",), lab_short=True,
                   medication_short=True)
 
-PROFILES = {"v1": V1, "v2": V2, "extract": EXTRACT}
+COMPLETE = replace(EXTRACT.plus("procedure"), name="complete",
+                   by_text=("Surgery", "Radiotherapy", "Hemodialysis", "Nutrition", "Procedure"))
+
+PROFILES = {"v1": V1, "v2": V2, "extract": EXTRACT, "complete": COMPLETE}
 
 
 def get_profile(profile) -> Profile:
