@@ -28,6 +28,7 @@ from ehrspark.plans import episodes as E
 from ehrspark.plans import extract as X
 from ehrspark.plans import history as HI
 from ehrspark.plans import ledger as L
+from ehrspark.plans import names as N
 from ehrspark.plans import search as SE
 from ehrspark.plans.extract import unique_output_path
 from ehrspark.plans.quality import section_clock_times as _clock_times
@@ -103,6 +104,18 @@ def search_patient_or_guest(spark, root, name) -> DataFrame:
         .select("VisitID", "patient_key", "FullName")
 
 
+def search_names(spark, root, names=None, index=None) -> DataFrame:
+    """Registrations under names that contain one of ``names``, by default those of all guests.
+    Pass the folder of a written ``index`` to search in it; otherwise one is written first."""
+    cat = catalog(spark, root)
+    if index is None:
+        index = _out(spark, root, "name_index")
+        N.write_name_index(cat, index)
+    searches = (cat.table("guest").select(F.col("FullName").alias("search")) if names is None
+                else spark.createDataFrame([(n,) for n in names], "search string"))
+    return N.search_names(cat, index, searches)
+
+
 def last_n_visits(spark, root, n=3) -> DataFrame:
     """Newest ``n`` kept visits per visit MRN, all guests as one group (first profile)."""
     return C.last_n_visits(_kept(catalog(spark, root)), n)
