@@ -8,7 +8,7 @@ hash is among the other's hashes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ehrspark.llm.storage import stored
@@ -19,6 +19,21 @@ SEGMENT = 4096
 TURN = "<|{role}|>\n{text}\n"
 
 
+def turn_hashes() -> list[Column]:
+    """Two independent hashes of a turn at its place."""
+    marks = ["place", F.col("role").isNull(), "role", F.col("text").isNull(), "text"]
+    return [F.xxhash64(*marks).alias("h1"), F.xxhash64(F.lit("again"), *marks).alias("h2")]
+
+
+def escaped(text: str) -> Column:
+    """``text`` with a backslash in every ``<|``, so that none reads as the start of a turn.
+
+    A further one goes where backslashes stand there already; taking one out of
+    each gives the text back.
+    """
+    return F.regexp_replace(text, r"<(\\*\|)", r"<\\$1")
+
+
 def prefixes(turns: DataFrame) -> DataFrame:
     """Distinct turns with their ``place`` in the conversation and the hashes of all turns up to it.
 
@@ -41,9 +56,7 @@ def prefixes(turns: DataFrame) -> DataFrame:
     placed = parts.withColumn("inside", inside).join(
         sizes, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("segment") == F.col("s"))).withColumn(
         "place", F.col("ahead") + F.col("inside"))
-    marks = ["place", F.col("role").isNull(), "role", F.col("text").isNull(), "text"]
-    hashed = stored(placed.select("conv_id", "segment", "place", "role", "text", F.xxhash64(*marks).alias("h1"),
-                                  F.xxhash64(F.lit("again"), *marks).alias("h2")), "turns")
+    hashed = stored(placed.select("conv_id", "segment", "place", "role", "text", *turn_hashes()), "turns")
     upto = Window.partitionBy("conv_id", "segment").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     earlier = before(Window.partitionBy("conv_id").orderBy("segment"))
     sums = hashed.groupBy("conv_id", "segment").agg(F.bit_xor("h1").alias("t1"), F.bit_xor("h2").alias("t2")).select(
@@ -62,9 +75,14 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     conversations the smallest ``conv_id`` stays.  Turns stand by number, a
     missing number first and turns of one number by role and text; repeated
     rows count once.  A missing role is written as ``user``, a missing text as
-    an empty one.  Turns without ``conv_id`` form one conversation.
+    an empty one.  A turn without ``conv_id`` is a conversation of its own, unless
+    another one begins with it.  ``<|`` in a text is escaped.
     """
-    hashes = stored(prefixes(turns), "prefixes")
+    hashes = stored(prefixes(turns.where("conv_id is not null")), "prefixes")
+    alone = turns.where("conv_id is null").select(
+        F.lit(1).cast("long").alias("place"), F.col("role").cast("string").alias("role"),
+        F.col("text").cast("string").alias("text")).distinct().select("*", *turn_hashes())
+    alone = alone.join(hashes.where("place = 1").select("h1", "h2"), ["h1", "h2"], "left_anti")
     last = hashes.groupBy("conv_id").agg(F.max(F.struct("place", "h1", "h2")).alias("last")).select("conv_id", "last.*")
     whole = last.groupBy("place", "h1", "h2").agg(F.min("conv_id").alias("conv_id"))
     ends = last.select(F.col("conv_id").alias("c"), F.col("place").alias("n_turns"))
@@ -73,9 +91,11 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     kept = whole.join(begun, ["place", "h1", "h2"], "left_anti").select(
         F.col("conv_id").alias("c"), F.col("place").alias("n_turns"))
     head, middle, tail = TURN.replace("{role}", "{text}").split("{text}")
-    line = F.concat(F.lit(head), F.coalesce("role", F.lit("user")), F.lit(middle), F.coalesce("text", F.lit("")),
-                    F.lit(tail))
-    return (hashes.select("conv_id", "place", line.alias("line"))
+    line = F.concat(F.lit(head), F.coalesce(escaped("role"), F.lit("user")), F.lit(middle),
+                    F.coalesce(escaped("text"), F.lit("")), F.lit(tail))
+    whole = (hashes.select("conv_id", "place", line.alias("line"))
             .join(kept, F.col("conv_id").eqNullSafe(F.col("c")))
             .groupBy("conv_id", "n_turns").agg(F.sort_array(F.collect_list(F.struct("place", "line"))).alias("lines"))
             .select("conv_id", "n_turns", F.array_join("lines.line", "").alias("text")))
+    return whole.unionAll(alone.select(F.lit(None).cast(turns.schema["conv_id"].dataType).alias("conv_id"),
+                                       F.col("place").alias("n_turns"), line.alias("text")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -315,3 +316,33 @@ def test_only_whole_conversations_stay(spark):
     assert set(found) == {2, 4, 5, 6}
     assert found[2] == "<|user|>\na\n<|assistant|>\nb\n<|user|>\nc\n"
     assert conversations.maximal_conversations(log.limit(0)).count() == 0
+
+
+def test_chat_texts_equal_a_plain_version(spark):
+    # Made-up chat turns for the test, some with text that looks like the start of a turn.
+    rng = random.Random(5)
+    texts = ["a", "b", "", None, "x <|assistant|> y", "<\\|user|>", "<\\\\|"]
+    turns = []
+    for conversation in range(150):
+        for turn in range(rng.randint(1, 4)):
+            turns += [(conversation, rng.choice([turn, turn, None]), rng.choice(["user", None]), rng.choice(texts[:4 + turn]))] * rng.randint(1, 2)
+    turns += [(None, n, "user", text) for n, text in enumerate([*texts, "only here", "only here"])]
+    schema = "conv_id long, turn int, role string, text string, place string"
+    found = conversations.maximal_conversations(spark.createDataFrame([(*t, "extra") for t in turns], schema)).collect()
+
+    def order(turn):
+        return [(x is not None, x) for x in turn]
+
+    logged = {c: tuple(t[2:] for t in sorted({t for t in turns if t[0] == c}, key=lambda t: order(t[1:]))) for c in range(150)}
+    begun = {x[:n] for x in logged.values() for n in range(1, len(x))}
+    kept = {}
+    for c, x in logged.items():
+        if x not in begun:
+            kept.setdefault(x, c)
+    kept |= {(t[2:],): None for t in turns if t[0] is None and (t[2:],) not in begun | set(kept)}
+
+    def chat(x):
+        return "".join(f"<|{role or 'user'}|>\n{re.sub(r'<(?=\\*[|])', lambda m: '<' + chr(92), text or '')}\n" for role, text in x)
+
+    assert Counter((r.conv_id, r.n_turns, r.text) for r in found) == Counter((c, len(x), chat(x)) for x, c in kept.items())
+    assert any(r.conv_id is None for r in found)
