@@ -51,6 +51,12 @@ def test_history_reads_only_needed_note_columns(spark, small):
     assert lines and all("CreatedByName" not in line for line in lines)
 
 
+def test_batch_histories_rank_their_cohort_once(spark, small):
+    """The ranked cohort is stored, so no section type ranks it or reads registrations for it again."""
+    text = plan_text(jobs.patient_history_batch(spark, small, last_n=3))
+    assert "row_number" not in text
+
+
 def test_page_is_a_range_filter_on_the_scan(spark, small):
     from ehrspark.plans.extract import extract_page
     page = extract_page(jobs.catalog(spark, small), 100, 123)
