@@ -3,8 +3,9 @@
 Each source is a queue of documents, and a round is as long as a sequence.  In
 every round each queue earns its share of the tokens and serves just as many,
 cutting documents where the share ends; the fraction of a token that is left
-over counts in later rounds.  After r rounds a queue has served r times its
-share, rounded, so the rounds of a document follow from its place in the queue
+over counts in later rounds.  A queue that earns less than a token saves up for
+a longer run.  After r rounds a queue has served r times its share, rounded or
+but for one run, so the rounds of a document follow from its place in the queue
 alone: no round waits for another one.  The rounds one after another form a
 single stream, which is cut into sequences; only the last one can be short.
 """
@@ -24,6 +25,8 @@ from ehrspark.llm.tokens import ID, TEXT_BYTES, encoder
 from ehrspark.llm.words import slices
 
 SEQUENCE = 2048
+#: Tokens that a queue serves at a time if it earns less than one in a round.
+RUN = 32
 #: Rounds whose lengths one task sums up.
 ROUND_GROUP = 10_000
 
@@ -52,18 +55,21 @@ def shares(served: DataFrame) -> DataFrame:
     """``served`` cut where rounds end: ``row``, ``queue``, ``round``, ``begin`` and ``length``.
 
     ``begin`` counts from the start of the queue.  The step of a queue that
-    earns a token or more is a round.  Of one that earns less it is a token, as
-    most rounds take none.
+    earns a token or more is a round.  One that earns less saves up for ``RUN``
+    tokens and serves them in one of the rounds that it takes to earn them; its
+    ``phase`` tells which.
     """
     stop = "(start + doc_tokens)"
     steps = served.withColumn("step", F.explode(F.expr(
-        f"if(quantum < 1, sequence(start, {stop} - 1), sequence("
+        f"if(quantum < 1, sequence(start div {RUN}, ({stop} - 1) div {RUN}), sequence("
         f"greatest(0L, cast(floor(start / quantum) as long) - 1), cast(floor({stop} / quantum) as long) + 1))")))
+    run = f"least({RUN}, held - step * {RUN})"
+    picked = f"(step * {RUN} + {run} * phase)"
     return steps.select(
         "row", "queue",
-        F.expr("if(quantum < 1, cast(floor((step + 0.5) / quantum) as long), step)").alias("round"),
-        F.expr("if(quantum < 1, step, greatest(start, cast(floor(step * quantum + 0.5) as long)))").alias("begin"),
-        F.expr(f"if(quantum < 1, step + 1, least({stop}, cast(floor((step + 1) * quantum + 0.5) as long)))"
+        F.expr(f"if(quantum < 1, cast(floor({picked} / quantum) as long), step)").alias("round"),
+        F.expr(f"greatest(start, if(quantum < 1, step * {RUN}, cast(floor(step * quantum + 0.5) as long)))").alias("begin"),
+        F.expr(f"least({stop}, if(quantum < 1, (step + 1) * {RUN}, cast(floor((step + 1) * quantum + 0.5) as long)))"
                ).alias("end")).where("begin < end").select(
         "row", "queue", "round", "begin", (F.col("end") - F.col("begin")).alias("length"))
 
@@ -78,7 +84,9 @@ def positions(rows: DataFrame, weights: Mapping[str | None, float] | None = None
         queues = queues.join(rows.sparkSession.createDataFrame(given, "queue string, weight double"), "queue", "left")
         queues = queues.withColumn("weight", F.coalesce("weight", F.lit(1.0)))
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy(F.lit(0)))
-    quanta = queues.select("queue", (share * SEQUENCE).alias("quantum"))
+    # Multiples of the golden ratio spread any number of small queues evenly over the rounds.
+    phase = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("held", "queue")) * F.lit((5 ** 0.5 - 1) / 2) % 1
+    quanta = queues.select("queue", "held", (share * SEQUENCE).alias("quantum"), phase.alias("phase"))
     served = stored(shares(laid_out(rows, "doc_tokens", ["doc_id", "row"]).join(quanta, "queue")), "rounds")
 
     def before(window: Window) -> Window:

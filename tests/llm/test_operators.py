@@ -255,6 +255,22 @@ def test_every_sequence_holds_the_sources_in_proportion(spark):
     assert {s: sum(held[s] for held in weighted) for s in total} == total
 
 
+def test_thousands_of_small_sources_are_cut_into_few_pieces(spark):
+    # Made-up texts: half of all words come from one source, the others from 3000 with a few words each.
+    made = [(i, "cat dog " * 5, f"s{i}") for i in range(3000)] + [(3000 + i, "house tree " * 500, "large") for i in range(30)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string").repartition(3)
+    pieces = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json")).collect()
+    small, large = Counter(), Counter()
+    for p in pieces:
+        (small if p.doc_id < 3000 else large)[p.sequence_id] += p.length
+    assert sum(p.doc_id < 3000 for p in pieces) < 3000 + len(large)
+    total = sum(small.values()), sum(large.values())
+    last = max(large | small)
+    for sequence in range(last):
+        assert small[sequence] + large[sequence] == packing.SEQUENCE
+        assert abs(large[sequence] / packing.SEQUENCE - total[1] / sum(total)) < 0.05
+
+
 def test_languages(spark, empty):
     texts = {"en": "the cat and the dog went to the house", "fr": "le chat et le chien sont dans la maison"}
     labelled = spark.createDataFrame([(lang, text) for lang, text in texts.items()] + [(None, "x"), ("de", None)],
