@@ -128,7 +128,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     ends = F.least(F.col("start") + F.col("size"), F.col("block") * block + F.col("take"))
     run = F.when(F.col("take").isNotNull() & (ends > begins), F.struct("shard", "pass", (begins - F.col("start")).alias("first"),
                                          (ends - begins).alias("count")))
-    return (pieces.join(slots(quotas, block, seed), ["queue", "block"], "left")
+    # The slots come from a few rows but grow with the texts: going by size, the planner would broadcast them.
+    return (pieces.join(slots(quotas, block, seed).hint("merge"), ["queue", "block"], "left")
             .groupBy("doc_id", "text_hash", "start", "copy", "queue", "size")
             .agg(F.sort_array(F.collect_list(run)).alias("taken"))
             .join(quotas.select("queue", "source_size", "target"), "queue")

@@ -171,6 +171,16 @@ def test_personal_data_of_tables(spark, empty):
     assert personal_data.find_personal_data(empty).count() == personal_data.redact_personal_data(empty).count() == 0
 
 
+def joins_by_block(df):
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return set(re.findall(r"(\w+Join) \[queue#\w+, block#\w+\]", plan))
+
+
+def test_slots_of_a_mix_are_not_broadcast(docs):
+    assert joins_by_block(mixing.mix(docs, block=16)) == {"SortMergeJoin"}
+
+
 def test_mix_meets_its_targets(docs, empty):
     found = mixing.mix(docs, block=16).collect()
     assert len(found) == len(rows())
