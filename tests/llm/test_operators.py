@@ -179,6 +179,7 @@ def joins_by_block(df):
 
 def test_slots_of_a_mix_are_not_broadcast(docs):
     assert joins_by_block(mixing.mix(docs, block=16)) == {"SortMergeJoin"}
+    assert joins_by_block(mixing.mixed_texts(docs, block=16)) == {"SortMergeJoin"}
 
 
 def test_mix_meets_its_targets(docs, empty):
