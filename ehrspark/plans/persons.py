@@ -75,7 +75,8 @@ def matches(people: DataFrame) -> DataFrame:
     own, near = (long.select("id", F.explode(F.expr(PIECES.format(reach))).alias("key")) for reach in (0, EDITS))
 
     def meet(left: DataFrame, right: DataFrame) -> DataFrame:
-        pairs = left.withColumnRenamed("id", "l").join(right.withColumnRenamed("id", "r"), "key").where("l <> r")
+        # A name has many keys, so going by the size of the names the planner would broadcast them all.
+        pairs = left.withColumnRenamed("id", "l").join(right.withColumnRenamed("id", "r").hint("merge"), "key").where("l <> r")
         return pairs.select(F.least("l", "r").alias("a"), F.greatest("l", "r").alias("b"))
 
     pairs = meet(short, short).unionAll(meet(own, near)).distinct()
