@@ -27,6 +27,12 @@ def restrictions(df):
     return re.findall(r"Join LeftSemi, \(VisitID#.*", optimized(df))
 
 
+@pytest.mark.parametrize("profile", [EXTRACT, COMPLETE], ids=lambda p: p.name)
+def test_full_exports_leave_the_restriction_to_the_header(spark, small, profile):
+    cat = jobs.catalog(spark, small)
+    assert restrictions(extract_documents(cat, kept_visits(cat.table("visit")), profile=profile)) == []
+
+
 def test_keys_of_names_are_not_broadcast(spark):
     people = spark.createDataFrame([(1, "ana sari", D(2000, 1, 2), "F"), (2, "ana sary", D(2000, 1, 2), "F")],
                                    "id long, name string, DateOfBirth date, Gender string")
