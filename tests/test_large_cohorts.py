@@ -33,6 +33,18 @@ def test_full_exports_leave_the_restriction_to_the_header(spark, small, profile)
     assert restrictions(extract_documents(cat, kept_visits(cat.table("visit")), profile=profile)) == []
 
 
+def test_histories_join_their_sections_once(spark, small):
+    lines = optimized(jobs.all_patient_histories(spark, small)).splitlines()
+    depth = [len(re.match(r"[ :+|-]*", line)[0]) for line in lines]
+    at = next(i for i, line in enumerate(lines) if "collect_list" in line)
+    joins, level = 0, depth[at]
+    for i in range(at - 1, -1, -1):
+        if depth[i] < level:
+            level = depth[i]
+            joins += "Join" in lines[i]
+    assert joins == 1
+
+
 def test_keys_of_names_are_not_broadcast(spark):
     people = spark.createDataFrame([(1, "ana sari", D(2000, 1, 2), "F"), (2, "ana sary", D(2000, 1, 2), "F")],
                                    "id long, name string, DateOfBirth date, Gender string")
