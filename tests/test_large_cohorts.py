@@ -45,6 +45,11 @@ def test_histories_join_their_sections_once(spark, small):
     assert joins == 1
 
 
+def test_sections_become_json_one_by_one(spark, small):
+    payloads = J.documents_to_json(jobs.all_patient_histories(spark, small), root=True)
+    assert re.search(r"array_join\(transform\(sections#", optimized(payloads))
+
+
 def test_keys_of_names_are_not_broadcast(spark):
     people = spark.createDataFrame([(1, "ana sari", D(2000, 1, 2), "F"), (2, "ana sary", D(2000, 1, 2), "F")],
                                    "id long, name string, DateOfBirth date, Gender string")
