@@ -50,6 +50,13 @@ def test_sections_become_json_one_by_one(spark, small):
     assert re.search(r"array_join\(transform\(sections#", optimized(payloads))
 
 
+def test_payloads_are_parsed_as_they_are(spark):
+    payloads = spark.createDataFrame([(' \t\r\n{"Visits":[{"VisitID":1}]}\n',)], "json string")
+    docs = J.documents_from_json(payloads.repartition(1))
+    assert [r.VisitID for r in docs.collect()] == [1]
+    assert "regexp_replace" not in optimized(docs)
+
+
 def test_keys_of_names_are_not_broadcast(spark):
     people = spark.createDataFrame([(1, "ana sari", D(2000, 1, 2), "F"), (2, "ana sary", D(2000, 1, 2), "F")],
                                    "id long, name string, DateOfBirth date, Gender string")
