@@ -33,6 +33,13 @@ def test_full_exports_leave_the_restriction_to_the_header(spark, small, profile)
     assert restrictions(extract_documents(cat, kept_visits(cat.table("visit")), profile=profile)) == []
 
 
+def test_export_files_are_compressed(spark, small, scratch):
+    jobs.extract_all_visits(spark, small, f"{scratch}/all")
+    jobs.extract_incremental(spark, small, f"{scratch}/new", f"{scratch}/checkpoint")
+    for files in (glob.glob(f"{scratch}/all/part-*"), glob.glob(f"{scratch}/new/batch_id=*/part-*")):
+        assert files and all(f.endswith(".json.gz") for f in files)
+
+
 def test_histories_join_their_sections_once(spark, small):
     lines = optimized(jobs.all_patient_histories(spark, small)).splitlines()
     depth = [len(re.match(r"[ :+|-]*", line)[0]) for line in lines]
