@@ -33,6 +33,12 @@ def test_full_exports_leave_the_restriction_to_the_header(spark, small, profile)
     assert restrictions(extract_documents(cat, kept_visits(cat.table("visit")), profile=profile)) == []
 
 
+def test_large_batches_leave_the_restriction_to_the_header(spark, small, monkeypatch):
+    monkeypatch.setattr(SectionContext.__init__, "__defaults__", (*SectionContext.__init__.__defaults__[:-1], 10))
+    cat = jobs.catalog(spark, small)
+    assert restrictions(extract_documents(cat, kept_visits(cat.table("visit")), selective=True)) == []
+
+
 def test_export_files_are_compressed(spark, small, scratch):
     jobs.extract_all_visits(spark, small, f"{scratch}/all")
     jobs.extract_incremental(spark, small, f"{scratch}/new", f"{scratch}/checkpoint")
