@@ -39,6 +39,10 @@ def test_large_batches_leave_the_restriction_to_the_header(spark, small, monkeyp
     assert restrictions(extract_documents(cat, kept_visits(cat.table("visit")), selective=True)) == []
 
 
+def test_timeline_leaves_the_restriction_to_the_patient(spark, small):
+    assert restrictions(jobs.patient_timeline(spark, small)) == []
+
+
 def test_export_files_are_compressed(spark, small, scratch):
     jobs.extract_all_visits(spark, small, f"{scratch}/all")
     jobs.extract_incremental(spark, small, f"{scratch}/new", f"{scratch}/checkpoint")
