@@ -1,7 +1,7 @@
 """Name search with an index, for many names at once.
 
-The index lists, for every piece of up to three letters, the distinct names that
-hold it.  A search looks up the rarest of its own pieces and checks only the names
+The index lists, for every piece of up to six letters, the distinct names that
+hold it.  Shorter pieces would each be shared by a fixed part of all names.  A search looks up the rarest of its own pieces and checks only the names
 found there, so it doesn't read every name.
 """
 
@@ -17,9 +17,11 @@ from ehrspark.sources.outputs import replace_own_folder
 #: So many different pieces are filtered in the scan of the index; more are joined only.
 FILTERED = 10
 
+#: Letters of the longest pieces.
+LONGEST = 6
 #: The pieces of a name; the empty one serves searches that consist of wildcards.
-HELD = """array_distinct(flatten(transform(sequence(0, length(FullName)), i ->
-    transform(sequence(0, 3), size -> substring(lower(FullName), i + 1, size)))))"""
+HELD = f"""array_distinct(flatten(transform(sequence(0, length(FullName)), i ->
+    transform(sequence(0, {LONGEST}), size -> substring(lower(FullName), i + 1, size)))))"""
 #: The longest pieces between the wildcards of a search.
 SOUGHT = """flatten(transform(filter(runs, r -> length(r) >= size), r ->
     transform(sequence(1, length(r) - size + 1), i -> substring(r, i, size))))"""
@@ -52,7 +54,7 @@ def find_names(spark: SparkSession, path: str, searches: DataFrame) -> DataFrame
     pieces, names, frequencies = (spark.read.parquet(f"{path}/{t}") for t in ("pieces", "names", "frequencies"))
     wanted = (searches.select("search").distinct().withColumn("needle", F.expr(r"regexp_replace(search, r'^\s+|\s+$', '')"))
               .where("needle <> ''").withColumn("runs", F.split(F.lower("needle"), "[%_]"))
-              .withColumn("size", F.expr("least(3, array_max(transform(runs, r -> length(r))))")))
+              .withColumn("size", F.expr(f"least({LONGEST}, array_max(transform(runs, r -> length(r))))")))
     rarest = (wanted.select("search", "needle", F.explode(F.expr(SOUGHT)).alias("piece")).join(frequencies, "piece", "left")
               .groupBy("search", "needle").agg(F.min(F.struct(F.coalesce("names", F.lit(0)), "piece")).alias("rarest"))
               .select("search", "needle", "rarest.piece"))

@@ -80,3 +80,8 @@ def test_keys_of_names_are_not_broadcast(spark):
     pairs = matches(people)
     assert [tuple(r) for r in pairs.collect()] == [(1, 2)]
     assert not re.search(r"BroadcastHashJoin \[key#", pairs._jdf.queryExecution().executedPlan().toString())
+
+
+def test_long_searches_have_long_pieces(spark, small, scratch):
+    write_name_index(jobs.catalog(spark, small), f"{scratch}/index")
+    assert spark.read.parquet(f"{scratch}/index/pieces").selectExpr("max(length(piece))").first()[0] == 6
