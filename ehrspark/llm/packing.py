@@ -101,7 +101,8 @@ def positions(rows: DataFrame, weights: Mapping[str | None, float] | None = None
         groups, "group").select("round", (F.col("base") + F.col("group_base")).alias("base"))
     inside = F.coalesce(F.sum("length").over(
         before(Window.partitionBy("round").orderBy("queue", "begin"))), F.lit(0))
-    placed = served.withColumn("inside", inside).join(bases, "round")
+    # Rounds, like the parts of all rows, grow with the texts: going by size, the planner would broadcast them.
+    placed = served.withColumn("inside", inside).join(bases.hint("merge"), "round")
     # Later parts of a row have later positions.
     return placed.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
         (F.col("base") + F.col("inside")).alias("position"), "length"))).alias("parts"))
@@ -155,6 +156,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int = 1,
         return map(cut, slices(batches, "data"))
 
     rows = encoded(docs, tokenizer, end)
-    placed = rows.join(positions(rows.select("row", "doc_id", "queue", "doc_tokens"), weights), "row")
+    placed = rows.join(positions(rows.select("row", "doc_id", "queue", "doc_tokens"), weights).hint("merge"), "row")
     return placed.select("doc_id", "parts", "data").mapInArrow(
         pieces, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")

@@ -373,3 +373,13 @@ def test_chat_texts_equal_a_plain_version(spark):
 
     assert Counter((r.conv_id, r.n_turns, r.text) for r in found) == Counter((c, len(x), chat(x)) for x, c in kept.items())
     assert any(r.conv_id is None for r in found)
+
+
+def test_packing_sends_no_rows_of_documents_to_all_tasks(spark, docs):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1g")
+    try:
+        plan = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"SortMergeJoin \[row#", plan) and not re.search(r"BroadcastHashJoin \[(row|round)#", plan)
