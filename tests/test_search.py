@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 import random
 import re
+from pathlib import Path
 
 import pytest
 
 from ehrspark import jobs
+from ehrspark.llm.storage import shared_dir
 from ehrspark.plans.search import search_sections
 
 SECTION = "VisitID long, SectionType string, SourceID string, SectionText string"
@@ -66,6 +68,18 @@ def test_sample_sections_equal_a_plain_search(spark, small):
     check(jobs.search_sections(spark, small), plain_search(sections, reasons, 10))
 
 
+def test_intermediate_results_take_less_space_than_the_texts(spark):
+    def stored_bytes():
+        root = Path(shared_dir(spark).removeprefix("file:"))
+        return sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+
+    sections = spark.range(2000).selectExpr("id as VisitID", "'A' as SectionType", "'1' as SourceID",
+                                            "concat('fever ', id, repeat(' of unknown origin', 60)) as SectionText")
+    before = stored_bytes()
+    search_sections(sections, spark.createDataFrame([("fever",)], "question string")).collect()
+    assert stored_bytes() - before < 1_000_000 < 2000 * 60 * 18
+
+
 def test_no_sections_and_no_questions_give_no_rows(spark, small):
     nothing = spark.createDataFrame([], SECTION)
     assert search_sections(nothing, spark.createDataFrame([("pain",)], "question string")).count() == 0
