@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ehrspark.llm.byte_pairs import byte_pairs
 from ehrspark.llm.chunks import SPACE_MARK, code_chunks, gathered
 from ehrspark.llm.storage import stored
-from ehrspark.llm.tokens import ID, REMEMBERED
+from ehrspark.llm.tokens import ID, REMEMBERED, id_bytes
 from ehrspark.llm.words import slices, sums
 
 #: Links of a group beyond which equal ids are counted before they are paired.
@@ -58,7 +58,7 @@ class Pieces:
             self._ids.clear()
         new = [c for c in chunks if c not in self._ids]
         found = self._model.encode([c[1:] for c in new], num_threads=1)
-        self._ids.update((c, np.array(i, ID).tobytes()) for c, i in zip(new, found, strict=True))
+        self._ids.update((c, id_bytes(i)) for c, i in zip(new, found, strict=True))
         return [self._ids[c] for c in chunks]
 
 
@@ -138,39 +138,39 @@ def align(texts: pa.Array, path_a: str, path_b: str) -> Aligned:
     does not give back as it was.
     """
     chunks = code_chunks(texts, lead=" ")
+    whole = np.frombuffer("".join(chunks.vocabulary).encode(), np.uint8)
     size = np.array([len(c.encode()) for c in chunks.vocabulary], np.int64)
     exact = np.ones(len(size), bool)
     coded = []
     for model in (byte_pairs(path_a, plain=True), pieces(path_b)):
-        ids = pa.array(model.chunk_ids(chunks.vocabulary), pa.binary())
-        flat = np.frombuffer(b"".join(ids.to_pylist()), ID)
-        lengths = pc.binary_length(ids).to_numpy(zero_copy_only=False) // ID.itemsize
-        width = pc.binary_length(model.token_bytes).to_numpy(zero_copy_only=False).astype(np.int64)
+        found = model.chunk_ids(chunks.vocabulary)
+        ids, flat = pa.array(found, pa.binary()), np.frombuffer(b"".join(found), ID)
+        lengths = pc.binary_length(ids).to_numpy(zero_copy_only=False).astype(np.int64) // ID.itemsize
         back, ends = gathered(model.token_bytes, flat)
-        whole = np.frombuffer("".join(chunks.vocabulary).encode(), np.uint8)
-        cuts = ends[np.concatenate([[0], np.cumsum(lengths)])]
-        same = np.diff(cuts) == size
-        if same.all():
-            exact &= sums(back != whole, np.concatenate([[0], np.cumsum(size)])) == 0
-        else:
-            held = back.tobytes()
-            exact &= np.array([held[x:y] == c.encode() for x, y, c in zip(cuts[:-1], cuts[1:], chunks.vocabulary)])
-        coded.append((ids, lengths, width))
+        given = np.diff(ends[np.concatenate([[0], np.cumsum(lengths)])])
+        same = given == size
+        differs = back[np.repeat(same, given)] != whole[np.repeat(same, size)]
+        exact &= same & (sums(differs, np.concatenate([[0], np.cumsum(size * same)])) == 0)
+        coded.append((ids, lengths, np.diff(ends)))
+
+    # Both vocabularies have an end behind each chunk, so the groups of a text are those of its chunks.
+    groups = common_ends(*(np.cumsum(width[np.repeat(exact, lengths)]) for _, lengths, width in coded))
+    spans = [np.diff(g, prepend=-1) for g in groups]
+    closed = np.concatenate([[0], np.searchsorted(groups[0], np.cumsum(coded[0][1] * exact))])
+    held = np.diff(closed)
 
     text = np.repeat(np.arange(len(texts)), np.diff(chunks.offsets))
     dropped = sums(~exact[chunks.codes], chunks.offsets) > 0
     dropped |= pc.equal(pc.fill_null(pc.binary_length(texts), 0), 0).to_numpy(zero_copy_only=False)
     codes, text = chunks.codes[~dropped[text]], text[~dropped[text]]
-    found = []
-    for ids, lengths, width in coded:
-        tokens = gathered(ids, codes)[0].view(ID)
-        offsets = np.concatenate([[0], np.cumsum(np.bincount(
-            text, weights=lengths[codes], minlength=len(texts)))]).astype(np.int64)
-        found.append((tokens, np.cumsum(width[tokens]), offsets))
-    (a, ends_a, offsets_a), (b, ends_b, offsets_b) = found
-    groups_a, groups_b = common_ends(ends_a, ends_b)
-    return Aligned(a, b, groups_a + 1, groups_b + 1, offsets_a, offsets_b,
-                   np.searchsorted(groups_a + 1, offsets_a, "right"))
+
+    def offsets(counts: np.ndarray) -> np.ndarray:
+        return np.concatenate([[0], np.cumsum(np.bincount(text, counts[codes], len(texts)))]).astype(np.int64)
+
+    count = held[codes]
+    place = np.arange(count.sum()) + np.repeat(closed[codes] - (np.cumsum(count) - count), count)
+    return Aligned(*(gathered(ids, codes)[0].view(ID) for ids, *_ in coded), *(np.cumsum(s[place]) for s in spans),
+                   *(offsets(lengths) for _, lengths, *_ in coded), offsets(held))
 
 
 def align_documents(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:

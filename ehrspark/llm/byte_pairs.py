@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ehrspark.llm.chunks import code_chunks, gathered
-from ehrspark.llm.tokens import ID, LETTERS
+from ehrspark.llm.tokens import ID, LETTERS, id_bytes
 from ehrspark.llm.words import slices
 
 #: Code points that are encoded at once.
@@ -89,8 +89,8 @@ class BytePairs:
         known = self._ids
         parts = [PART.findall(c) if PLAIN.fullmatch(c) else [c] for c in chunks]
         new = list({p for found in parts for p in found if p not in known})
-        found = self._tokenizer.encode_batch(new, add_special_tokens=False)
-        known.update((c, np.array(e.ids, ID).tobytes()) for c, e in zip(new, found, strict=True))
+        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        known.update((c, id_bytes(e.ids)) for c, e in zip(new, found, strict=True))
         return [known[p[0]] if len(p) == 1 else b"".join([known[x] for x in p]) for p in parts]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

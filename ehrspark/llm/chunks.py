@@ -25,8 +25,11 @@ class Chunks(NamedTuple):
     vocabulary: list[str]
 
 
-def _solid(character: str) -> bool:
-    return bool(character) and not character.isspace() and character != SPACE_MARK
+def _solid(characters: pa.Array) -> np.ndarray:
+    """Which of ``characters`` are there and no white space."""
+    coded = characters.dictionary_encode()
+    kinds = [bool(c) and not c.isspace() and c != SPACE_MARK for c in coded.dictionary.to_pylist()]
+    return np.array(kinds, bool)[coded.indices.to_numpy()]
 
 
 def code_chunks(texts: pa.Array, lead: str = "") -> Chunks:
@@ -39,8 +42,8 @@ def code_chunks(texts: pa.Array, lead: str = "") -> Chunks:
     offsets = lists.offsets.to_numpy().astype(np.int64)
     offsets -= offsets[0]
     coded = lists.flatten().dictionary_encode()
-    parts, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
-    opens, closes = (np.array([_solid(p[side]) for p in parts], bool) for side in (slice(0, 1), slice(-1, None)))
+    parts, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().astype(np.int64)
+    opens, closes = (_solid(pc.utf8_slice_codeunits(coded.dictionary, *side)) for side in ((0, 1), (-1, None)))
     first = np.zeros(len(codes), bool)
     first[offsets[:-1]] = True
     heads = first.copy()

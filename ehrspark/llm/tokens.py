@@ -28,6 +28,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    """``ids`` as ``ID`` values, one after another."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder:
     """Encodes texts without special tokens.
 

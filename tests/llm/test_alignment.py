@@ -107,3 +107,15 @@ def test_common_ends_of_random_arrays():
 def test_empty_batch_has_no_tokens():
     found = alignment.align(pa.array([None, ""]), A, B)
     assert len(found.a) == len(found.b) == 0 and found.offsets.tolist() == [0, 0, 0]
+
+
+def test_recurring_words_are_aligned_once(monkeypatch):
+    seen, common = [], alignment.common_ends
+
+    def counted(a, b):
+        seen.append(len(a))
+        return common(a, b)
+
+    monkeypatch.setattr(alignment, "common_ends", counted)
+    found = alignment.align(pa.array(["the house " * 500, None, "the house"]), A, B)
+    assert len(found.a) >= 1000 and sum(seen) < 20
