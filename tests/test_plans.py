@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from ehrspark import jobs
+from ehrspark.operators.documents import nest_sections
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
              "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas", "MapInPandas")
@@ -126,3 +128,14 @@ def test_long_stay_partition_is_split_by_adaptive_execution(spark, data_dir):
                 spark.conf.set(k, v)
     assert len(rows) == len({r.SourceID for r in rows})
     assert "SortMergeJoin(skew=true)" in text
+
+
+def test_exports_drop_copies_where_sections_are_nested(spark, small):
+    assert not re.search(r"keys=\[ID#\d+L?\]", plan_text(jobs.extract_visits(spark, small), "simple"))
+
+
+def test_nested_sections_count_copies_of_a_record_once(spark):
+    rows = [(1, "Diagnosis", "7", "x"), (1, "Diagnosis", "7", "x"), (1, "Diagnosis", "8", "x"), (1, "Imaging", "7", "y"), (1, "Imaging", "7", "y")]
+    sections = spark.createDataFrame(rows, "VisitID long, SectionType string, SourceID string, SectionText string")
+    found = nest_sections(sections, ["SectionText"], ["SectionType", "SourceID"], ["Diagnosis"]).first()
+    assert [s.SectionText for s in found.sections] == ["x", "x", "y", "y"]
