@@ -7,8 +7,10 @@ from collections import Counter
 import pytest
 
 from ehrspark import Catalog, jobs
+from ehrspark.streaming import late_records
 from ehrspark.streaming.late_records import FOLLOWED, export_late_records, latest_documents, send_changed, sent_documents
 from tests.compare import spark_rows
+from tests.test_plans import plan_text
 from tests.tiny import D, frame, visit
 
 INSURED = {"CustomerType": "BPJS", "BusinessPartnerName": "BPJS Kesehatan"}
@@ -68,6 +70,24 @@ def test_a_replayed_batch_replaces_its_own_output(spark, root, scratch):
     assert latest_documents(spark, out).count() == 2
 
 
+def test_few_outdated_documents_are_dropped_without_a_shuffle_of_all(spark, root, scratch, monkeypatch):
+    out = f"{scratch}/out"
+    keys = spark.createDataFrame([(1, None, None), (2, None, None)], "VisitID long, ChargeTransactionID long, RegistrationNo string")
+    for number, (tables, _) in enumerate(WAVES[:2]):
+        add(spark, root, tables)
+        send_changed(Catalog(spark, root), keys, number, out)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many visits to broadcast
+    try:
+        few = latest_documents(spark, out)
+        assert "SortMergeJoin" not in plan_text(few, "simple")
+        monkeypatch.setattr(late_records, "BROADCAST_LIMIT", 0)
+        many = latest_documents(spark, out)
+        assert "SortMergeJoin" in plan_text(many, "simple")
+        assert spark_rows(few) == spark_rows(many) == spark_rows(jobs.extract_visits(spark, root))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_files_one_by_one_give_the_full_export(spark, root, scratch):
     for tables, _ in WAVES:
         add(spark, root, tables)
