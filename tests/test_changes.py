@@ -8,10 +8,13 @@ from collections import Counter
 import pytest
 
 from ehrspark import jobs
+from ehrspark.plans import changes
 from ehrspark.plans.changes import export_changes
 from ehrspark.plans.episodes import care_episodes, lab_values_at_diagnosis
 from ehrspark.plans.ledger import record_ledger
 from ehrspark.schemas import EXPORT_DOCUMENT_SCHEMA
+from tests.compare import spark_rows
+from tests.test_plans import plan_text
 from tests.tiny import catalog, visit
 
 D = dt.date
@@ -41,6 +44,23 @@ def test_only_documents_that_differ_are_changes(spark):
     assert {r.change for r in export_changes(current.limit(0), current).collect()} == {"added"}
 
 
+def test_documents_that_are_still_the_same_are_not_shuffled(spark, monkeypatch):
+    now = spark.createDataFrame([document(i, section(f"{i}")) for i in range(300)], EXPORT_DOCUMENT_SCHEMA)
+    before = now.where("visit_id % 3 > 0").selectExpr("if(visit_id % 7 = 0, visit_id + 1000, visit_id) as visit_id", *now.columns[1:])
+    before = before.withColumn("mrn", before.mrn + (before.visit_id % 5 == 0).cast("long"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many changes to broadcast as rows
+    try:
+        listed = export_changes(before, now)
+        assert "SortMergeJoin" not in plan_text(listed, "simple")
+        monkeypatch.setattr(changes, "LISTED", 0)
+        joined = export_changes(before, now)
+        assert "SortMergeJoin" in plan_text(joined, "simple")
+        assert spark_rows(listed) == spark_rows(joined)
+        assert {r.change for r in listed.collect()} == {"added", "changed", "removed"}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 SECTIONS_OF = {"chief_complaint": ["ChiefComplaint"], "visit_note": ["PhysicianNote", "NursingNote"],
                "diagnosis": ["Diagnosis"], "observation": ["VitalSign", "ReviewOfSystem"],
                "charge_order": ["Laboratory", "Imaging"], "medication": ["Medication"]}
